@@ -9,7 +9,7 @@ distinct consequence lists with their row counts, and score those lists once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusqc.functions import (
@@ -30,28 +30,32 @@ from locusqc.operators.scoring import with_consequence
 from locusqc.operators.terms import term_lookup
 from locusqc.schema import ASSOCIATION_COLUMNS, CHROMOSOMES, KEY_COLUMNS
 
-_COUNT = F.count(F.lit(1))
+
+
+def _rows() -> Column:
+    """count(*) as a column."""
+    return F.count(F.lit(1))
 
 
 def rows_per_source(df: DataFrame) -> DataFrame:
     """``gwas_source, n_rows``: rows per study source, NULL as its own group."""
-    return df.groupBy("gwas_source").agg(_COUNT.alias("n_rows"))
+    return df.groupBy("gwas_source").agg(_rows().alias("n_rows"))
 
 
 def rows_per_nearest_flag(df: DataFrame) -> DataFrame:
     """``Nearest, n_rows`` for catalogue rows; NULL and NaN are groups of their own."""
-    return df.where(source_condition()).groupBy("Nearest").agg(_COUNT.alias("n_rows"))
+    return df.where(source_condition()).groupBy("Nearest").agg(_rows().alias("n_rows"))
 
 
 def rows_per_chromosome(df: DataFrame) -> DataFrame:
     """``GRCh38_chrom, GRCh38_chrom_count``, largest count first."""
-    counts = df.groupBy("GRCh38_chrom").agg(_COUNT.alias("GRCh38_chrom_count"))
+    counts = df.groupBy("GRCh38_chrom").agg(_rows().alias("GRCh38_chrom_count"))
     return counts.orderBy(F.col("GRCh38_chrom_count").desc(), F.col("GRCh38_chrom").asc_nulls_last())
 
 
 def list_counts(df: DataFrame) -> DataFrame:
     """``vep_terms, n_rows``: the distinct consequence lists and how many rows hold each."""
-    return df.groupBy("vep_terms").agg(_COUNT.alias("n_rows"))
+    return df.groupBy("vep_terms").agg(_rows().alias("n_rows"))
 
 
 def consequence_per_distinct_list(df: DataFrame, terms: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def unknown_terms(df: DataFrame, terms: DataFrame) -> DataFrame:
         "vep_terms", "n_rows", F.explode(split_consequence_terms(F.col("vep_terms"))).alias("token")
     )
     per_list = tokens.groupBy("vep_terms", "token").agg(
-        F.first("n_rows").alias("n_rows"), _COUNT.alias("k")
+        F.first("n_rows").alias("n_rows"), _rows().alias("k")
     )
     known = term_lookup(terms).select(F.col("term").alias("token"))
     unknown = per_list.join(known, "token", "left_anti")
@@ -88,7 +92,7 @@ def unknown_terms(df: DataFrame, terms: DataFrame) -> DataFrame:
 
 def nearest_score_table(df: DataFrame) -> DataFrame:
     """``Nearest, nearest_score, nearest_score_zero_absent, n_rows`` per distinct flag."""
-    counts = df.groupBy("Nearest").agg(_COUNT.alias("n_rows"))
+    counts = df.groupBy("Nearest").agg(_rows().alias("n_rows"))
     return counts.select(
         "Nearest",
         nearest_score(F.col("Nearest")).alias("nearest_score"),
@@ -100,7 +104,7 @@ def nearest_score_table(df: DataFrame) -> DataFrame:
 def functional_score_table(df: DataFrame) -> DataFrame:
     """``GTEx, Fantom5, DHS, PCHiC, fg_score, fg_score_term, n_rows`` per distinct signal tuple."""
     cols = ["GTEx", "Fantom5", "DHS", "PCHiC"]
-    counts = df.groupBy(*cols).agg(_COUNT.alias("n_rows"))
+    counts = df.groupBy(*cols).agg(_rows().alias("n_rows"))
     signals = [F.col(c) for c in cols]
     return counts.select(
         *cols,
@@ -113,13 +117,13 @@ def functional_score_table(df: DataFrame) -> DataFrame:
 def rows_per_evidence_tags(df: DataFrame) -> DataFrame:
     """``fg_score_term, n_rows``: rows per combination of contributing signals."""
     tags = functional_tags(F.col("GTEx"), F.col("Fantom5"), F.col("DHS"), F.col("PCHiC"))
-    return df.groupBy(tags.alias("fg_score_term")).agg(_COUNT.alias("n_rows"))
+    return df.groupBy(tags.alias("fg_score_term")).agg(_rows().alias("n_rows"))
 
 
 def distance_table(df: DataFrame) -> DataFrame:
     """``GRCh38_chrom, GRCh38_gene_chrom, GRCh38_pos, GRCh38_gene_pos, snp_gene_dist, n_rows``."""
     cols = ["GRCh38_chrom", "GRCh38_gene_chrom", "GRCh38_pos", "GRCh38_gene_pos"]
-    counts = df.groupBy(*cols).agg(_COUNT.alias("n_rows"))
+    counts = df.groupBy(*cols).agg(_rows().alias("n_rows"))
     return counts.select(*cols, gene_distance(*[F.col(c) for c in cols]).alias("snp_gene_dist"), "n_rows")
 
 
@@ -143,7 +147,7 @@ def distance_bins(df: DataFrame, bin_size: int = 100_000) -> DataFrame:
     """``bin, n_rows``: catalogue rows by variant-to-gene distance, in bins of ``bin_size`` bases."""
     rows = catalogue_on_standard_chromosomes(df)
     d = F.abs(F.col("GRCh38_pos").cast("long") - F.col("GRCh38_gene_pos").cast("long"))
-    return rows.groupBy(F.floor(d / F.lit(bin_size)).cast("int").alias("bin")).agg(_COUNT.alias("n_rows"))
+    return rows.groupBy(F.floor(d / F.lit(bin_size)).cast("int").alias("bin")).agg(_rows().alias("n_rows"))
 
 
 def disease_candidates(df: DataFrame, max_distance: int = 1_000_000) -> DataFrame:
@@ -154,7 +158,7 @@ def disease_candidates(df: DataFrame, max_distance: int = 1_000_000) -> DataFram
     return rows.groupBy("disease_efo_id").agg(
         F.count_distinct("gene_id").alias("n_genes"),
         F.count_distinct("ld_snp_rsID").alias("n_variants"),
-        _COUNT.alias("n_rows"),
+        _rows().alias("n_rows"),
     )
 
 
@@ -177,7 +181,7 @@ def best_pvalue_per_gene_disease(df: DataFrame, max_distance: int = 1_000_000) -
 def source_chromosome_rollup(df: DataFrame) -> DataFrame:
     """``gwas_source, GRCh38_chrom, level, n_rows``: counts, per-source subtotals (level 1), total (2)."""
     rolled = df.rollup("gwas_source", "GRCh38_chrom").agg(
-        _COUNT.alias("n_rows"), F.grouping_id().alias("gid")
+        _rows().alias("n_rows"), F.grouping_id().alias("gid")
     )
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
     return rolled.select("gwas_source", "GRCh38_chrom", level.cast("int").alias("level"), "n_rows")
@@ -194,13 +198,13 @@ def chromosome_names_outside(df: DataFrame, allowed: tuple[str, ...] = CHROMOSOM
         ).alias("s")
     ).select("s.field", "s.name")
     odd = sides.where(F.col("name").isNull() | ~F.col("name").isin(list(allowed)))
-    return odd.groupBy("field", "name").agg(_COUNT.alias("n_rows"))
+    return odd.groupBy("field", "name").agg(_rows().alias("n_rows"))
 
 
 def key_collisions(df: DataFrame) -> DataFrame:
     """``ck, n_tuples, n_rows`` for keys that two or more distinct five-field tuples produce."""
-    tuples = df.groupBy(association_key().alias("ck"), *KEY_COLUMNS).agg(_COUNT.alias("n"))
-    per_key = tuples.groupBy("ck").agg(_COUNT.alias("n_tuples"), F.sum("n").alias("n_rows"))
+    tuples = df.groupBy(association_key().alias("ck"), *KEY_COLUMNS).agg(_rows().alias("n"))
+    per_key = tuples.groupBy("ck").agg(_rows().alias("n_tuples"), F.sum("n").alias("n_rows"))
     return per_key.where(F.col("n_tuples") >= F.lit(2))
 
 
@@ -208,7 +212,7 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     """The 44 columns of each row stored two or more times, and ``copies``."""
     return (
         df.groupBy(*ASSOCIATION_COLUMNS)
-        .agg(_COUNT.alias("copies"))
+        .agg(_rows().alias("copies"))
         .where(F.col("copies") >= F.lit(2))
     )
 
@@ -225,7 +229,7 @@ def pvalue_ties(df: DataFrame) -> DataFrame:
     # (has a p-value, p-value): orders NULL below every number and NaN above them.
     rank = F.struct(F.col("gwas_pvalue").isNotNull().alias("has"), F.col("gwas_pvalue").alias("p"))
     per_value = distinct_rows.groupBy("ck", rank.alias("rank")).agg(
-        _COUNT.alias("n_tied"), F.count_distinct("cluster_id").alias("n_clusters")
+        _rows().alias("n_tied"), F.count_distinct("cluster_id").alias("n_clusters")
     )
     top = per_value.groupBy("ck").agg(F.max_by(F.struct("rank", "n_tied", "n_clusters"), "rank").alias("t"))
     return top.select(
@@ -239,14 +243,14 @@ def pvalue_ties(df: DataFrame) -> DataFrame:
 def approx_keys_per_source(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``gwas_source, approx_keys, n_rows``: HyperLogLog++ estimate of distinct keys per source."""
     return df.groupBy("gwas_source").agg(
-        F.approx_count_distinct(association_key(), rsd).alias("approx_keys"), _COUNT.alias("n_rows")
+        F.approx_count_distinct(association_key(), rsd).alias("approx_keys"), _rows().alias("n_rows")
     )
 
 
 def approx_variants_per_disease(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``disease_efo_id, approx_variants, n_rows``: estimated distinct LD variants per disease."""
     return df.groupBy("disease_efo_id").agg(
-        F.approx_count_distinct("ld_snp_rsID", rsd).alias("approx_variants"), _COUNT.alias("n_rows")
+        F.approx_count_distinct("ld_snp_rsID", rsd).alias("approx_variants"), _rows().alias("n_rows")
     )
 
 

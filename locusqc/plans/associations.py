@@ -84,13 +84,8 @@ def catalogue_within_1mb(spark: SparkSession, folder: str) -> DataFrame:
     Returns the key, the p-value and cluster of the kept row, and its distance.
     """
     df = reports.catalogue_within(TableFolder(spark, folder).associations())
-    keyed = df.select(
-        association_key().alias("ck"),
-        "gwas_pvalue",
-        "cluster_id",
-        F.abs(F.col("GRCh38_pos").cast("long") - F.col("GRCh38_gene_pos").cast("long")).cast("int").alias("snp_gene_dist"),
-        *[c for c in ASSOCIATION_COLUMNS if c not in ("gwas_pvalue", "cluster_id")],
-    )
+    distance = F.abs(F.col("GRCh38_pos").cast("long") - F.col("GRCh38_gene_pos").cast("long")).cast("int")
+    keyed = df.select(association_key().alias("ck"), *ASSOCIATION_COLUMNS, distance.alias("snp_gene_dist"))
     kept = one_per_group(keyed, keys=("ck",), keep="max")
     return kept.select("ck", "gwas_pvalue", "cluster_id", "snp_gene_dist")
 
