@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from locusqc.functions import (
     association_key,
-    consequence_best,
     functional_score,
     functional_tags,
     gene_distance,
     nearest_score,
     split_consequence_terms,
 )
+from locusqc.functions.once import with_columns_once
+from locusqc.functions.consequence import best_token, consequence_score, consequence_term
 from locusqc.operators.terms import term_lookup, term_score_map
 from locusqc.schema import KEY_COLUMNS
 
@@ -36,6 +37,7 @@ MAX_BROADCAST_TERMS = 10_000
 
 _MAP = "__term_scores"
 _BEST = "__consequence"
+_TOKENS = "__tokens"
 
 
 def with_association_key(df: DataFrame, columns: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
@@ -55,12 +57,12 @@ def with_consequence(
     the result is joined back, letting Spark choose how to join it.
     """
     if term_lookup(terms).count() <= max_broadcast_terms:
-        scored = df.crossJoin(F.broadcast(term_score_map(terms, _MAP))).withColumn(
-            _BEST, consequence_best(F.col("vep_terms"), F.col(_MAP))
-        )
-        return scored.withColumn("vep_max_score", F.col(_BEST)["score"]).withColumn(
-            "vep_max_score_term", F.col(_BEST)["term"]
-        ).drop(_MAP, _BEST)
+        with_map = df.crossJoin(F.broadcast(term_score_map(terms, _MAP)))
+        tokens = with_map.withColumn(_TOKENS, split_consequence_terms(F.col("vep_terms")))
+        best = with_columns_once(tokens, {_BEST: best_token(F.col(_TOKENS), F.col(_MAP))})
+        return best.withColumn("vep_max_score", consequence_score(F.col(_BEST))).withColumn(
+            "vep_max_score_term", consequence_term(F.col(_BEST))
+        ).drop(_MAP, _TOKENS, _BEST)
     return _with_consequence_by_join(df, terms)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusqc.functions.fields import field_is_valid, parse_field
+from locusqc.functions.once import with_columns_once
 from locusqc.schema import ASSOCIATION_FIELDS, HEADER_LINE
 
 N_FIELDS = len(ASSOCIATION_FIELDS)
@@ -44,9 +45,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     only says whether the text parses; whether the line is a data row also depends
     on ``is_header_slot`` and ``is_empty``.
     """
-    fields = _fields(F.col("line"))
     return (
-        lines.withColumn("_fields", fields)
+        with_columns_once(lines, {"_fields": _fields(F.col("line"))})
         .withColumn("is_header_slot", F.col("line_no") == F.lit(1))
         .withColumn("is_empty", F.col("line") == F.lit(""))
         .withColumn("n_fields", F.size("_fields"))
@@ -67,7 +67,7 @@ def parse_association_lines(lines: DataFrame, dedupe: bool = True, keep_source:
     ``file_name``, ``line_no`` and ``delivered_at`` in front of the columns.
     """
     data = lines.where((F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit("")))
-    data = data.withColumn("_fields", _fields(F.col("line")))
+    data = with_columns_once(data, {"_fields": _fields(F.col("line"))})
     data = data.where(
         (F.size("_fields") == F.lit(N_FIELDS)) & F.coalesce(_numbers_valid(F.col("_fields")), F.lit(False))
     )
