@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusqc.functions import association_key
+from locusqc.operators.dedup import ordering_key
 from locusqc.operators.filters import qc_condition
 from locusqc.operators.scoring import score_associations
 from locusqc.schema import ASSOCIATION_COLUMNS, SCORED_COLUMNS
@@ -118,30 +119,15 @@ class SourceCounts(_Job):
         return self.sink.read().groupBy("gwas_source").agg(F.sum("n_rows").cast("long").alias("n_rows"))
 
 
-def latest_ordering(columns: list[str]) -> Column:
-    """A single comparable value that is largest for the row to keep.
-
-    Largest p-value first (NaN above numbers, NULL below), then the smallest
-    cluster (NULL last), then a hash of the whole row so that the choice among
-    rows tied on both does not depend on arrival order.
-    """
-    p, cluster = F.col("gwas_pvalue"), F.col("cluster_id")
-    return F.struct(
-        p.isNotNull().alias("has_p"),
-        p.alias("p"),
-        cluster.isNotNull().alias("has_cluster"),
-        F.bitwise_not(cluster).alias("cluster_desc"),
-        F.xxhash64(*[F.col(c) for c in columns]).alias("row_hash"),
-    )
-
-
 class LatestPerKey(_Job):
     """One row per association key with the largest p-value seen so far.
 
     With ``terms`` the rows are scored and must pass the five QC conditions first,
     which makes this the QC job run continuously. The streaming aggregation keeps
     one row per key in its state; each batch stores the keys it changed, and the
-    result keeps, per key, the best stored row.
+    result keeps, per key, the best stored row. Rows are ranked exactly as the
+    batch job ranks them (``locusqc.operators.dedup.ordering_key``), so the
+    continuous result equals the batch result over the same lines.
     """
 
     def __init__(self, spark, source_path, work_folder, terms: DataFrame | None = None, max_files_per_trigger=None):
@@ -166,7 +152,7 @@ class LatestPerKey(_Job):
 
     def _best(self, df: DataFrame) -> DataFrame:
         best = df.groupBy("ck").agg(
-            F.max_by(F.struct(*[F.col(c) for c in self.columns]), latest_ordering(self.columns)).alias("row")
+            F.min_by(F.struct(*[F.col(c) for c in self.columns]), ordering_key(self.columns)).alias("row")
         )
         return best.select(*[F.col("row")[c].alias(c) for c in self.columns])
 
