@@ -133,3 +133,24 @@ def score_associations(
     df = with_nearest_score(df, zero_is_absent)
     df = with_functional_score(df)
     return with_gene_distance(df)
+
+
+def scored_view(
+    associations: DataFrame,
+    terms: DataFrame,
+    name: str = "scored_associations",
+    cache: bool = False,
+) -> DataFrame:
+    """Register the scored rows as a temporary SQL view and return them.
+
+    ``cache=True`` persists the scored rows (memory, spilling to disk) for a
+    session that runs several reports over them; without it every query re-reads
+    the source, which keeps filter pushdown into the scan.
+    """
+    from pyspark import StorageLevel
+
+    scored = score_associations(associations, terms)
+    if cache:
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored.createOrReplaceTempView(name)
+    return scored
