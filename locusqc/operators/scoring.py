@@ -30,6 +30,7 @@ from locusqc.functions.once import with_columns_once
 from locusqc.functions.consequence import best_token, consequence_score, consequence_term
 from locusqc.operators.terms import term_lookup, term_score_map
 from locusqc.schema import KEY_COLUMNS
+from locusqc.sources.tables import spread_small_scan
 
 # Largest dictionary that is shipped to every task as a map. A map lookup is a
 # linear scan in Spark, so beyond this size the join path is also faster.
@@ -127,8 +128,12 @@ def score_associations(
     zero_is_absent: bool = False,
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
-    """The association rows with the seven derived columns appended, unfiltered."""
-    df = with_association_key(associations)
+    """The association rows with the seven derived columns appended, unfiltered.
+
+    A small single-task input is first spread over the cores (``spread_small_scan``);
+    filters applied afterwards are still pushed into the scan.
+    """
+    df = with_association_key(spread_small_scan(associations))
     df = with_consequence(df, terms, max_broadcast_terms)
     df = with_nearest_score(df, zero_is_absent)
     df = with_functional_score(df)

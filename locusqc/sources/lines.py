@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from locusqc.functions.fields import field_is_valid, parse_field
 from locusqc.functions.once import with_columns_once
+from locusqc.sources.tables import spread_small_scan
 from locusqc.schema import ASSOCIATION_FIELDS, HEADER_LINE
 
 N_FIELDS = len(ASSOCIATION_FIELDS)
@@ -46,7 +47,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     on ``is_header_slot`` and ``is_empty``.
     """
     return (
-        with_columns_once(lines, {"_fields": _fields(F.col("line"))})
+        with_columns_once(spread_small_scan(lines), {"_fields": _fields(F.col("line"))})
         .withColumn("is_header_slot", F.col("line_no") == F.lit(1))
         .withColumn("is_empty", F.col("line") == F.lit(""))
         .withColumn("n_fields", F.size("_fields"))
@@ -66,7 +67,7 @@ def parse_association_lines(lines: DataFrame, dedupe: bool = True, keep_source:
     afterwards can skip it and save a shuffle. ``keep_source`` also returns
     ``file_name``, ``line_no`` and ``delivered_at`` in front of the columns.
     """
-    data = lines.where((F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit("")))
+    data = spread_small_scan(lines).where((F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit("")))
     data = with_columns_once(data, {"_fields": _fields(F.col("line"))})
     data = data.where(
         (F.size("_fields") == F.lit(N_FIELDS)) & F.coalesce(_numbers_valid(F.col("_fields")), F.lit(False))

@@ -29,6 +29,8 @@ def _bind(df: DataFrame, schema: T.StructType) -> DataFrame:
 # A scan with at most this many partitions reads at most this many file splits
 # (each at most spark.sql.files.maxPartitionBytes, 128 MB by default).
 SMALL_SCAN_PARTITIONS = 4
+# Session setting that turns the spreading off ("false").
+SPREAD_SETTING = "locusqc.spreadSmallScans"
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
@@ -36,10 +38,14 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A small file written as one row group is read by a single task however many
     splits it has, so all work before the first shuffle would run on one core.
+    The costly per-row steps (scoring, line parsing) call this on their input;
+    cheap queries do not, as the extra shuffle would cost more than it saves.
     When the scan has at most ``SMALL_SCAN_PARTITIONS`` partitions (a bounded
     amount of data) and fewer than the default parallelism, a round-robin
     repartition spreads it. A scan of many files or row groups never triggers it.
     """
+    if df.isStreaming or df.sparkSession.conf.get(SPREAD_SETTING, "true").lower() == "false":
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     partitions = df.rdd.getNumPartitions()
     if partitions <= SMALL_SCAN_PARTITIONS and partitions < parallelism:
@@ -51,10 +57,11 @@ class TableFolder:
     """A folder holding ``<name>.parquet`` tables.
 
     Each accessor returns a lazy DataFrame bound to the table's fixed schema.
-    ``spread_small=True`` applies ``spread_small_scan`` to the fact tables.
+    ``spread_small=True`` applies ``spread_small_scan`` to the fact tables; the
+    costly steps (scoring, line parsing) already spread their own input.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spread_small: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, spread_small: bool = False):
         self.spark = spark
         self.folder = folder
         self.spread_small = spread_small

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from locusqc.plans.qc import qc_pipeline
 from locusqc.sources.lines import parse_association_lines
-from locusqc.sources.tables import TableFolder
+from locusqc.sources.tables import SPREAD_SETTING, TableFolder
 from tests.conftest import tables
 
 
@@ -16,9 +18,16 @@ def plan_text(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture(autouse=True)
+def _as_on_large_input(spark):
+    """Plans as on a large input: small scans are not spread."""
+    spark.conf.set(SPREAD_SETTING, "false")
+    yield
+    spark.conf.unset(SPREAD_SETTING)
+
+
 def _large_input_tables(spark):
-    # As on a large input: no spreading of small scans.
-    return TableFolder(spark, tables("sf0.01"), spread_small=False)
+    return TableFolder(spark, tables("sf0.01"))
 
 
 def test_qc_plan(spark, capsys):
