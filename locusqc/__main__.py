@@ -1,7 +1,7 @@
 """Command line: run the QC job from delivered files to a TSV folder.
 
-    spark-submit --py-files locusqc.zip -m locusqc \\
-        --in 'deliveries/*.tsv' --terms eco_scores.tsv --out qc-output/
+    python -m locusqc --in 'deliveries/*.tsv' --terms eco_scores.tsv --out qc-output/
+    spark-submit --py-files locusqc.zip locusqc/__main__.py --lines lines.parquet ...
 
 ``--in`` takes delivered TSV files (a file, folder or glob); ``--lines`` takes a
 Parquet table of stored lines instead. ``--terms`` is the dictionary TSV file, or

@@ -9,8 +9,9 @@
 ``snp_gene_dist``       variant-to-gene distance, 2147483647 when undefined
 
 All seven are native column expressions. Only the consequence score needs the
-dictionary; it is joined in as a broadcast one-row map when the dictionary is
-small enough, and otherwise scored once per distinct consequence list and joined.
+dictionary; it arrives as a single map value (a scalar subquery) when the
+dictionary is small enough, and otherwise each distinct consequence list is
+scored once and joined back.
 """
 
 from __future__ import annotations
@@ -52,13 +53,14 @@ def with_consequence(
     """Add ``vep_max_score`` and ``vep_max_score_term`` from the dictionary ``terms``.
 
     The dictionary's size is checked with a count. Up to ``max_broadcast_terms``
-    terms it becomes a one-row map that is broadcast to every task, so the fact
-    table is scored where it lies, without a shuffle. A larger dictionary is
+    terms it becomes one map value, computed once by a scalar subquery and shipped
+    to every task, so the fact table is scored where it lies, without a join or a
+    shuffle. A larger dictionary is
     joined instead: each distinct consequence list is split and scored once, and
     the result is joined back, letting Spark choose how to join it.
     """
     if term_lookup(terms).count() <= max_broadcast_terms:
-        with_map = df.crossJoin(F.broadcast(term_score_map(terms, _MAP)))
+        with_map = df.withColumn(_MAP, term_score_map(terms, _MAP).select(_MAP).scalar())
         tokens = with_map.withColumn(_TOKENS, split_consequence_terms(F.col("vep_terms")))
         best = with_columns_once(tokens, {_BEST: best_token(F.col(_TOKENS), F.col(_MAP))})
         return best.withColumn("vep_max_score", consequence_score(F.col(_BEST))).withColumn(

@@ -31,8 +31,8 @@ def term_lookup(terms: DataFrame) -> DataFrame:
 def term_score_map(terms: DataFrame, column: str = "term_scores") -> DataFrame:
     """A one-row DataFrame holding the dictionary as ``map<term, score>``.
 
-    Meant to be broadcast next to the association rows; callers check the size of
-    the dictionary first (see ``locusqc.operators.scoring.with_consequence``).
+    Meant to be shipped to every task as one value; callers check the size of the
+    dictionary first (see ``locusqc.operators.scoring.with_consequence``).
     """
     lookup = term_lookup(terms)
     return lookup.agg(F.map_from_entries(F.collect_list(F.struct("term", "score"))).alias(column))

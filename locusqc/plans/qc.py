@@ -109,6 +109,58 @@ def qc_funnel_counts(scored: DataFrame, options: QcOptions = QcOptions()) -> Dat
     return wide.select(F.inline(entries))
 
 
+REJECTION_REASONS = (
+    "source",
+    "chromosome_list",
+    "same_chromosome",
+    "distance",
+    "evidence",
+    "not_kept_for_key",
+    "kept",
+)
+
+
+def rejection_reasons(scored: DataFrame, options: QcOptions = QcOptions()) -> DataFrame:
+    """``reason, n_rows``: every input row under exactly one outcome.
+
+    A row is counted under the first condition it fails, in the order source,
+    chromosome list, same chromosome, distance, evidence; a row passing all five
+    is either the row kept for its key or one that another row of its key beat.
+    The counts add up to the input rows, and ``kept`` equals the QC result size:
+    one row is kept per distinct key among the rows passing all five conditions.
+    """
+    from locusqc.operators import filters as f
+
+    conditions = [
+        ("source", f.source_condition(options.source)),
+        ("chromosome_list", f.chromosome_condition(options.chromosomes)),
+        ("same_chromosome", f.same_chromosome_condition()),
+        ("distance", f.distance_condition(options.max_distance)),
+        ("evidence", f.evidence_condition(options.min_consequence)),
+    ]
+    reason = F.lit("passes")
+    for name, cond in reversed(conditions):
+        reason = F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)).otherwise(reason)
+    failed = scored.select(reason.alias("reason")).where(F.col("reason") != F.lit("passes"))
+    per_failure = failed.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    passing = scored.where(
+        f.qc_condition(options.source, options.chromosomes, options.min_consequence, options.max_distance)
+    )
+    keys = KEY_COLUMNS if options.strict_key else ("ck",)
+    totals = passing.agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("kept")
+    )
+    outcome = totals.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("not_kept_for_key").alias("reason"), (F.col("n") - F.col("kept")).alias("n_rows")),
+                F.struct(F.lit("kept").alias("reason"), F.col("kept").alias("n_rows")),
+            )
+        )
+    )
+    return per_failure.unionByName(outcome)
+
+
 def retention_per_source(scored: DataFrame, options: QcOptions = QcOptions()) -> DataFrame:
     """Per study source, the rows passing each non-source condition and all of them together."""
     from locusqc.operators import filters as f
@@ -179,6 +231,11 @@ def qc_funnel(spark, folder: str) -> DataFrame:
     return qc_funnel_counts(scored_associations(spark, folder))
 
 
+def qc_rejection_reasons(spark, folder: str) -> DataFrame:
+    """Every input row under its QC outcome: the first failed condition, beaten, or kept."""
+    return rejection_reasons(scored_associations(spark, folder))
+
+
 def retention_by_source(spark, folder: str) -> DataFrame:
     """Per source, rows passing evidence, chromosome and distance conditions."""
     return retention_per_source(scored_associations(spark, folder))

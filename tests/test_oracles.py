@@ -27,6 +27,7 @@ QUERIES = {
     "qc_strict_key": qc.qc_strict_key,
     "qc_filter": qc.qc_filter_rows,
     "retention_by_source": qc.retention_by_source,
+    "qc_rejection_reasons": qc.qc_rejection_reasons,
     "read_associations": d.read_associations,
     "malformed_lines": d.malformed_lines,
     "delivery_summary": d.delivery_summary,

@@ -37,12 +37,12 @@ def test_qc_plan(spark, capsys):
     pushed = re.search(r"PushedFilters: \[(.*)\]", scan).group(1)
     for expected in ("EqualTo(gwas_source,GWAS Catalog)", "In(GRCh38_chrom", "IsNotNull(GRCh38_pos)", "IsNotNull(GRCh38_gene_pos)"):
         assert expected in pushed
-    # One shuffle of the association rows, on the key; the other two move only the dictionary.
+    # One shuffle of the association rows, on the key; the dictionary is a scalar subquery.
     tree = plan.split("\n\n")[0]
-    assert len(re.findall(r"(?<!Broadcast)Exchange \(\d+\)", tree)) == 3
+    assert len(re.findall(r"Exchange \(\d+\)", tree)) == 1
     assert plan.count("hashpartitioning(ck") == 1
+    assert "Subquery" in plan and "Join" not in tree
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "BroadcastExchange" in plan
     for python in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert python not in plan
     assert plan.count("transform(") == 1
