@@ -63,11 +63,17 @@ def parse_association_lines(lines: DataFrame, dedupe: bool = True, keep_source:
     """Typed 44-column association rows from delivered lines.
 
     ``dedupe`` keeps one copy of lines stored twice under the same file name and
-    line number. Copies are identical, so a caller that keeps one row per key
-    afterwards can skip it and save a shuffle. ``keep_source`` also returns
-    ``file_name``, ``line_no`` and ``delivered_at`` in front of the columns.
+    line number. Stored copies are identical in every column, so the raw lines
+    are deduplicated with a hash aggregation on their four columns before any
+    parsing; that shuffle also spreads the parsing over the cluster. A caller that
+    keeps one row per key afterwards can skip it and save the shuffle.
+    ``keep_source`` also returns ``file_name``, ``line_no`` and ``delivered_at``.
     """
-    data = spread_small_scan(lines).where((F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit("")))
+    data = lines.where((F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit("")))
+    if dedupe:
+        data = data.select("file_name", "line_no", "delivered_at", "line").distinct()
+    else:
+        data = spread_small_scan(data)
     data = with_columns_once(data, {"_fields": _fields(F.col("line"))})
     data = data.where(
         (F.size("_fields") == F.lit(N_FIELDS)) & F.coalesce(_numbers_valid(F.col("_fields")), F.lit(False))
@@ -77,8 +83,6 @@ def parse_association_lines(lines: DataFrame, dedupe: bool = True, keep_source:
     ]
     source = [F.col("file_name"), F.col("line_no"), F.col("delivered_at")]
     rows = data.select(*source, *typed)
-    if dedupe:
-        rows = rows.dropDuplicates(["file_name", "line_no"])
     if not keep_source:
         rows = rows.drop("file_name", "line_no", "delivered_at")
     return rows
@@ -104,7 +108,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             .otherwise(F.lit("bad_number"))
             .alias("reason"),
         )
-        .dropDuplicates(["file_name", "line_no"])
+        # Stored copies are identical, so a hash distinct removes them.
+        .distinct()
     )
 
 
