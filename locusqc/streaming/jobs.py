@@ -4,7 +4,7 @@
 ``SourceCounts``          running row counts per study source
 ``LatestPerKey``          one row per association key, the largest p-value so far,
                           optionally after scoring and the QC filter (the QC job
-                          run continuously)
+                          run continuously); it needs no state store
 
 Stored copies of a line count once. The counting jobs remove them with Spark's
 streaming deduplication on (file name, line number), whose state lives in the
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusqc.functions import association_key
-from locusqc.operators.dedup import ordering_key
+from locusqc.operators.dedup import one_per_group
 from locusqc.operators.filters import qc_condition
 from locusqc.operators.scoring import score_associations
 from locusqc.schema import ASSOCIATION_COLUMNS, SCORED_COLUMNS
@@ -78,7 +78,8 @@ class HourlyDeliveryCounts(_Job):
 
     def run(self) -> None:
         self.sink.prepare()
-        new_lines = self.lines().dropDuplicates(["file_name", "line_no"])
+        stored = self.lines().select("file_name", "line_no", "delivered_at")
+        new_lines = stored.dropDuplicates(["file_name", "line_no"])
         keyed = new_lines.select(hour_start(F.col("delivered_at")).alias("window_start"), "file_name")
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -123,18 +124,19 @@ class LatestPerKey(_Job):
     """One row per association key with the largest p-value seen so far.
 
     With ``terms`` the rows are scored and must pass the five QC conditions first,
-    which makes this the QC job run continuously. The streaming aggregation keeps
-    one row per key in its state; each batch stores the keys it changed, and the
-    result keeps, per key, the best stored row. Rows are ranked exactly as the
-    batch job ranks them (``locusqc.operators.dedup.ordering_key``), so the
-    continuous result equals the batch result over the same lines.
+    which makes this the QC job run continuously. Each micro-batch keeps its best
+    row per key (the batch job's one-row-per-key, with its partial top-1 before the
+    shuffle) and stores them in the batch's folder; the result takes the best
+    stored row per key. A maximum of maxima is the overall maximum, so no state
+    store is needed, and rows are ranked exactly as the batch job ranks them, so
+    the continuous result equals the batch result over the same lines.
     """
 
     def __init__(self, spark, source_path, work_folder, terms: DataFrame | None = None, max_files_per_trigger=None):
         super().__init__(spark, source_path, work_folder, max_files_per_trigger)
         self.terms = terms
         self.columns = list(SCORED_COLUMNS if terms is not None else ("ck",) + ASSOCIATION_COLUMNS)
-        self.sink = BatchFolders(spark, os.path.join(work_folder, "updates"), self._schema())
+        self.sink = BatchFolders(spark, os.path.join(work_folder, "best"), self._schema())
 
     def _schema(self) -> T.StructType:
         from locusqc.schema import ASSOCIATION_SCHEMA, DERIVED_FIELDS
@@ -143,25 +145,27 @@ class LatestPerKey(_Job):
         fields.update(dict(DERIVED_FIELDS))
         return T.StructType([T.StructField(c, fields[c]) for c in self.columns])
 
-    def _rows(self) -> DataFrame:
-        parsed = parse_association_lines(self.lines(), dedupe=False)
+    def _rows(self, lines: DataFrame) -> DataFrame:
+        parsed = parse_association_lines(lines, dedupe=False)
         if self.terms is None:
             return parsed.select(association_key().alias("ck"), *ASSOCIATION_COLUMNS)
         scored = score_associations(parsed, self.terms)
         return scored.where(qc_condition()).select(*SCORED_COLUMNS)
 
     def _best(self, df: DataFrame) -> DataFrame:
-        best = df.groupBy("ck").agg(
-            F.min_by(F.struct(*[F.col(c) for c in self.columns]), ordering_key(self.columns)).alias("row")
-        )
-        return best.select(*[F.col("row")[c].alias(c) for c in self.columns])
+        return one_per_group(df.select(*self.columns), keys=("ck",))
 
     def run(self) -> None:
         self.sink.prepare()
-        run_available(self._best(self._rows()), self.sink.write, self.checkpoint, output_mode="update")
+
+        def per_batch(lines: DataFrame, batch_id: int) -> None:
+            # Each micro-batch of lines goes through the batch code path.
+            self.sink.write(self._best(self._rows(lines)), batch_id)
+
+        run_available(self.lines(), per_batch, self.checkpoint)
 
     def result(self) -> DataFrame:
-        return self._best(self.sink.read().select(*self.columns))
+        return self._best(self.sink.read())
 
 
 def _lines_path(spark: SparkSession, folder: str) -> str:
