@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from locusqc.operators.terms import term_lookup
 from locusqc.plans.exports import run_qc_job, scored_schema
-from locusqc.schema import ASSOCIATION_COLUMNS, HEADER_LINE, LINES_SCHEMA
+from locusqc.schema import ASSOCIATION_COLUMNS, HEADER_LINE
 from locusqc.sources.tables import TableFolder
 from locusqc.sources.tsv import read_association_files, read_term_scores_tsv, read_tsv_folder, write_tsv
 from tests.compare import rows_of
