@@ -34,7 +34,7 @@ from locusqc.schema import ASSOCIATION_COLUMNS, SCORED_COLUMNS
 from locusqc.sources.lines import classify_lines, parse_association_lines
 from locusqc.sources.tables import TableFolder
 from locusqc.storage import new_folder_path
-from locusqc.streaming.runner import BatchFolders, run_available
+from locusqc.streaming.runner import BatchFolders, Snapshots, run_available
 from locusqc.streaming.sources import line_stream
 
 _HOUR_MICROS = 3_600_000_000
@@ -48,16 +48,51 @@ def hour_start(ts: Column) -> Column:
 
 
 class _Job:
+    """A streaming job whose micro-batches land in batch folders.
+
+    ``combine`` merges stored rows into fewer rows of the same shape (sums of
+    counts, best row per key). ``compact`` stores the combination of everything
+    so far as a snapshot, so that reading the result stays proportional to the
+    data, not to the number of batches a long-running job has written.
+    """
+
+    PARTIAL: T.StructType
+
     def __init__(self, spark: SparkSession, source_path: str, work_folder: str, max_files_per_trigger: int | None):
         self.spark = spark
         self.source_path = source_path
         self.work_folder = work_folder
         self.max_files_per_trigger = max_files_per_trigger
         self.checkpoint = os.path.join(work_folder, "checkpoint")
+        self.sink = BatchFolders(spark, os.path.join(work_folder, "batches"), self.partial_schema())
+        self.snapshots = Snapshots(spark, os.path.join(work_folder, "snapshots"), self.partial_schema())
+
+    def partial_schema(self) -> T.StructType:
+        return self.PARTIAL
 
     def lines(self) -> DataFrame:
         return line_stream(self.spark, self.source_path, self.max_files_per_trigger)
 
+    def prepare(self) -> None:
+        self.sink.prepare()
+        self.snapshots.prepare()
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def combined(self) -> DataFrame:
+        """Everything stored so far, combined: the newest snapshot and the batches after it."""
+        upto = self.snapshots.latest()
+        return self.combine(self.snapshots.read(upto).unionByName(self.sink.read(after=upto)))
+
+    def compact(self) -> int:
+        """Store a snapshot of all batches written so far; returns the last batch it covers."""
+        upto, last = self.snapshots.latest(), self.sink.last_batch()
+        if last > upto:
+            merged = self.combine(self.snapshots.read(upto).unionByName(self.sink.read(after=upto, upto=last)))
+            self.snapshots.write(merged, last)
+        return last
+
 
 class HourlyDeliveryCounts(_Job):
     """``window_start, n_lines, n_files`` per UTC hour of ``delivered_at``.
@@ -74,22 +109,23 @@ class HourlyDeliveryCounts(_Job):
 
     def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None):
         super().__init__(spark, source_path, work_folder, max_files_per_trigger)
-        self.sink = BatchFolders(spark, os.path.join(work_folder, "partials"), self.PARTIAL)
 
     def run(self) -> None:
-        self.sink.prepare()
+        self.prepare()
         stored = self.lines().select("file_name", "line_no", "delivered_at")
         new_lines = stored.dropDuplicates(["file_name", "line_no"])
         keyed = new_lines.select(hour_start(F.col("delivered_at")).alias("window_start"), "file_name")
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
-            partial = batch.groupBy("window_start", "file_name").agg(F.count(F.lit(1)).alias("n_lines"))
-            self.sink.write(partial, batch_id)
+            self.sink.write(self.combine(batch.withColumn("n_lines", F.lit(1).cast("long"))), batch_id)
 
         run_available(keyed, per_batch, self.checkpoint)
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "file_name").agg(F.sum("n_lines").cast("long").alias("n_lines"))
+
     def result(self) -> DataFrame:
-        return self.sink.read().groupBy("window_start").agg(
+        return self.combined().groupBy("window_start").agg(
             F.sum("n_lines").cast("long").alias("n_lines"),
             F.count_distinct("file_name").alias("n_files"),
         )
@@ -102,22 +138,24 @@ class SourceCounts(_Job):
 
     def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None):
         super().__init__(spark, source_path, work_folder, max_files_per_trigger)
-        self.sink = BatchFolders(spark, os.path.join(work_folder, "partials"), self.PARTIAL)
 
     def run(self) -> None:
-        self.sink.prepare()
+        self.prepare()
         new_lines = self.lines().dropDuplicates(["file_name", "line_no"])
         rows = classify_lines(new_lines).where(~F.col("is_header_slot") & ~F.col("is_empty") & F.col("is_valid"))
         field = F.split(F.col("line"), "\t", -1)[_SOURCE_FIELD - 1]
         sources = rows.select(F.when(field != F.lit(""), field).alias("gwas_source"))
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
-            self.sink.write(batch.groupBy("gwas_source").agg(F.count(F.lit(1)).alias("n_rows")), batch_id)
+            self.sink.write(self.combine(batch.withColumn("n_rows", F.lit(1).cast("long"))), batch_id)
 
         run_available(sources, per_batch, self.checkpoint)
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("gwas_source").agg(F.sum("n_rows").cast("long").alias("n_rows"))
+
     def result(self) -> DataFrame:
-        return self.sink.read().groupBy("gwas_source").agg(F.sum("n_rows").cast("long").alias("n_rows"))
+        return self.combined()
 
 
 class LatestPerKey(_Job):
@@ -133,12 +171,11 @@ class LatestPerKey(_Job):
     """
 
     def __init__(self, spark, source_path, work_folder, terms: DataFrame | None = None, max_files_per_trigger=None):
-        super().__init__(spark, source_path, work_folder, max_files_per_trigger)
         self.terms = terms
         self.columns = list(SCORED_COLUMNS if terms is not None else ("ck",) + ASSOCIATION_COLUMNS)
-        self.sink = BatchFolders(spark, os.path.join(work_folder, "best"), self._schema())
+        super().__init__(spark, source_path, work_folder, max_files_per_trigger)
 
-    def _schema(self) -> T.StructType:
+    def partial_schema(self) -> T.StructType:
         from locusqc.schema import ASSOCIATION_SCHEMA, DERIVED_FIELDS
 
         fields = {f.name: f.dataType for f in ASSOCIATION_SCHEMA.fields}
@@ -156,7 +193,7 @@ class LatestPerKey(_Job):
         return one_per_group(df.select(*self.columns), keys=("ck",))
 
     def run(self) -> None:
-        self.sink.prepare()
+        self.prepare()
 
         def per_batch(lines: DataFrame, batch_id: int) -> None:
             # Each micro-batch of lines goes through the batch code path.
@@ -164,8 +201,11 @@ class LatestPerKey(_Job):
 
         run_available(self.lines(), per_batch, self.checkpoint)
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return self._best(rows)
+
     def result(self) -> DataFrame:
-        return self._best(self.sink.read())
+        return self.combined()
 
 
 def _lines_path(spark: SparkSession, folder: str) -> str:

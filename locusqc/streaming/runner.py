@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -28,8 +29,52 @@ class BatchFolders:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(self.root, f"batch_id={batch_id}"))
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.root)
+    def read(self, after: int | None = None, upto: int | None = None) -> DataFrame:
+        """Stored rows of the batches in (``after``, ``upto``]; the folders outside are not read."""
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.root)
+        if after is not None:
+            rows = rows.where(F.col("batch_id") > F.lit(after))
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= F.lit(upto))
+        return rows.drop("batch_id")
+
+    def last_batch(self) -> int:
+        """The highest stored batch id (-1 when only the empty marker exists)."""
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.root)
+        found = rows.agg(F.max("batch_id")).first()[0]
+        return -1 if found is None else int(found)
+
+
+class Snapshots:
+    """Compacted copies of a job's combined batches: ``<root>/upto=<batch id>``.
+
+    A snapshot up to batch n holds the combination of batches 0 to n, so reading
+    the newest snapshot and only the batches after it gives the same result as
+    reading every batch. Older snapshots and batch folders are left in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def prepare(self) -> None:
+        """Create the root with an empty snapshot up to batch -1."""
+        marker = os.path.join(self.root, "upto=-1")
+        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(marker)
+
+    def latest(self) -> int:
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("upto", T.LongType())])
+        found = self.spark.read.schema(schema).parquet(self.root).agg(F.max("upto")).first()[0]
+        return -1 if found is None else int(found)
+
+    def read(self, upto: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"upto={upto}"))
+
+    def write(self, combined: DataFrame, upto: int) -> None:
+        combined.write.mode("overwrite").parquet(os.path.join(self.root, f"upto={upto}"))
 
 
 def run_available(

@@ -56,12 +56,16 @@ def test_hourly_counts_survive_a_restart(spark, delivery_dirs):
     source, staging, work = delivery_dirs
     chunks = _deliveries(folder, source)
     _deliver(chunks, 0, 3, staging)
-    HourlyDeliveryCounts(spark, source, work, max_files_per_trigger=1).run()
+    first = HourlyDeliveryCounts(spark, source, work, max_files_per_trigger=1)
+    first.run()
+    assert first.compact() == 2
     _deliver(chunks, 3, len(chunks), staging)
     job = HourlyDeliveryCounts(spark, source, work, max_files_per_trigger=2)
     job.run()
     job.run()  # nothing new: must not change the result
     assert_same(job.result(), folder, oracle_queries()["hourly_delivery_counts"])
+    job.compact()
+    assert_same(job.result(), folder, oracle_queries()["hourly_delivery_counts"])
 
 
 def test_source_counts_survive_a_restart(spark, delivery_dirs):
@@ -81,7 +85,9 @@ def test_latest_per_key_matches_the_batch_answer(spark, delivery_dirs):
     source, staging, work = delivery_dirs
     chunks = _deliveries(folder, source)
     _deliver(chunks, 0, 4, staging)
-    LatestPerKey(spark, source, work, max_files_per_trigger=1).run()
+    first = LatestPerKey(spark, source, work, max_files_per_trigger=1)
+    first.run()
+    first.compact()
     _deliver(chunks, 4, len(chunks), staging)
     job = LatestPerKey(spark, source, work)
     job.run()
