@@ -55,4 +55,6 @@ def scratch(spark):
     """A new folder under the session's shared folder, for one test."""
     from locusqc.storage import new_folder_path
 
-    return new_folder_path(spark, "test")
+    path = new_folder_path(spark, "test")
+    # Tests also open these folders with Python's own file functions.
+    return path[len("file:"):] if path.startswith("file:") else path
