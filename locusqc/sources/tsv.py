@@ -36,10 +36,15 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_tsv_folder(spark: SparkSession, path: str, schema: T.StructType = ASSOCIATION_SCHEMA) -> DataFrame:
-    """Read a folder written by ``write_tsv`` back with a fixed schema, binding by position."""
+    """Read a folder written by ``write_tsv`` back with a fixed schema, binding by position.
+
+    Quoted values may hold line breaks, so records may span lines; each part file
+    is then read by one task, and the writer produces one part per partition.
+    """
     return (
         spark.read.schema(schema)
         .options(**_WRITE_OPTIONS)
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -88,3 +88,15 @@ def test_funnel_matches_the_qc_result(spark):
     assert funnel["one_per_key"] == qc.association_qc(spark, folder).count()
     assert funnel["all_five"] == qc.qc_filter_rows(spark, folder).count()
     assert funnel["input"] == TableFolder(spark, folder).associations().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_source_and_chromosome_counts_add_up(spark, folder):
+    path = tables(folder)
+    total = TableFolder(spark, path).associations().count()
+    assert a.count_by_source(spark, path).agg(F.sum("n_rows")).first()[0] == total
+    assert a.count_by_chromosome(spark, path).agg(F.sum("GRCh38_chrom_count")).first()[0] == total
+    levels = {r["level"]: r["n_rows"] for r in a.source_chromosome_counts(spark, path).where("level = 2").collect()}
+    assert levels == {2: total}
+    outcomes = qc.qc_rejection_reasons(spark, path).agg(F.sum("n_rows")).first()[0]
+    assert outcomes == total

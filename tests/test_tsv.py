@@ -35,8 +35,9 @@ def test_round_trip_of_the_association_table(spark, scratch):
 
 
 def test_odd_strings_survive(spark, scratch):
-    # Made-up values: a tab, a quote, a backslash, outer spaces.
-    rows = [association(disease_name=v, cluster_id=i) for i, v in enumerate(["a\tb", 'say "x"', "back\\slash", "  outer  "])]
+    # Made-up values: a tab, a quote, a backslash, outer spaces, a line break.
+    odd = ["a\tb", 'say "x"', "back\\slash", "  outer  ", "line one\nline two", "cr\r\nlf"]
+    rows = [association(disease_name=v, cluster_id=i) for i, v in enumerate(odd)]
     df = associations_df(spark, rows)
     write_tsv(df, scratch)
     assert _same(read_tsv_folder(spark, scratch), df)
