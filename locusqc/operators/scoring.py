@@ -40,6 +40,7 @@ MAX_BROADCAST_TERMS = 10_000
 _MAP = "__term_scores"
 _BEST = "__consequence"
 _TOKENS = "__tokens"
+_JOIN_KEY = "__list_key"
 
 
 def with_association_key(df: DataFrame, columns: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
@@ -55,9 +56,9 @@ def with_consequence(
     The dictionary's size is checked with a count. Up to ``max_broadcast_terms``
     terms it becomes one map value, computed once by a scalar subquery and shipped
     to every task, so the fact table is scored where it lies, without a join or a
-    shuffle. A larger dictionary is
-    joined instead: each distinct consequence list is split and scored once, and
-    the result is joined back, letting Spark choose how to join it.
+    shuffle. A larger dictionary is joined instead: each distinct consequence
+    list is split and scored once, and the result is joined back, letting Spark
+    choose how to join it.
     """
     if term_lookup(terms).count() <= max_broadcast_terms:
         with_map = df.withColumn(_MAP, term_score_map(terms, _MAP).select(_MAP).scalar())
@@ -92,15 +93,24 @@ def consequence_per_list(lists: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _with_consequence_by_join(df: DataFrame, terms: DataFrame) -> DataFrame:
+    """The join path of ``with_consequence``.
+
+    NULL and 'N/A' lists never match and always score (0, ''). They could be a
+    large share of the rows, so instead of sending them all to the reducer of one
+    key, they join on a salt derived from the whole row (deterministic, so a
+    retried task routes rows the same way); their result does not depend on it.
+    """
     lists = df.select("vep_terms").where(F.col("vep_terms").isNotNull()).distinct()
-    scored_lists = consequence_per_list(lists, terms)
-    joined = df.join(scored_lists, "vep_terms", "left")
-    ordered = [c for c in df.columns] + ["vep_max_score", "vep_max_score_term"]
+    scored_lists = consequence_per_list(lists, terms).withColumnRenamed("vep_terms", _JOIN_KEY)
+    no_list = F.col("vep_terms").isNull() | (F.col("vep_terms") == F.lit("N/A"))
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    keyed = df.withColumn(_JOIN_KEY, F.when(no_list, salt).otherwise(F.col("vep_terms")))
+    joined = keyed.join(scored_lists, _JOIN_KEY, "left")
     return joined.select(
-        *[c for c in df.columns],
-        F.coalesce("vep_max_score", F.lit(0.0)).alias("vep_max_score"),
-        F.coalesce("vep_max_score_term", F.lit("")).alias("vep_max_score_term"),
-    ).select(*ordered)
+        *df.columns,
+        F.when(no_list, F.lit(0.0)).otherwise(F.coalesce("vep_max_score", F.lit(0.0))).alias("vep_max_score"),
+        F.when(no_list, F.lit("")).otherwise(F.coalesce("vep_max_score_term", F.lit(""))).alias("vep_max_score_term"),
+    )
 
 
 def with_nearest_score(df: DataFrame, zero_is_absent: bool = False) -> DataFrame:

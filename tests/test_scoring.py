@@ -126,3 +126,14 @@ def test_scored_columns_are_never_null(spark):
     r = score_associations(associations_df(spark, rows), terms_df(spark)).collect()[0]
     for c in ("ck", "vep_max_score", "vep_max_score_term", "nearest_score", "fg_score", "fg_score_term", "snp_gene_dist"):
         assert r[c] is not None, c
+
+
+def test_join_path_equals_map_path_on_sample_tables(spark):
+    from locusqc.sources.tables import TableFolder
+    from tests.conftest import tables
+
+    t = TableFolder(spark, tables("odd"))
+    cols = ["ld_snp_rsID", "vep_terms", "cluster_id", "gwas_pvalue", "vep_max_score", "vep_max_score_term"]
+    by_map = score_associations(t.associations(), t.term_scores()).select(*cols)
+    by_join = score_associations(t.associations(), t.term_scores(), max_broadcast_terms=0).select(*cols)
+    assert by_map.exceptAll(by_join).count() == 0 and by_join.exceptAll(by_map).count() == 0
