@@ -27,7 +27,7 @@ WITH dict AS (
          concat_ws('_', ld_snp_rsID, gwas_snp, disease_efo_id, gene_id, gwas_pmid) AS ck,
          coalesce(best_score, 0.0) AS vep_max_score,
          coalesce(best_token, '') AS vep_max_score_term,
-         CASE WHEN "Nearest" IS NULL THEN 0.0 ELSE 0.5 END AS nearest_score,
+         CASE WHEN "Nearest" IS NULL THEN CAST(0.0 AS DOUBLE) ELSE CAST(0.5 AS DOUBLE) END AS nearest_score,
          CASE WHEN fg_missing THEN 0.0 ELSE 0.5 + (0.4 * (((cg + cf) + cd) + cp)) / 19.0 END AS fg_score,
          CASE WHEN fg_missing THEN '' ELSE concat_ws(',',
               CASE WHEN cg > 0 AND NOT isnan(cg) THEN 'GTEx' END,

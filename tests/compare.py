@@ -1,7 +1,7 @@
 """Comparing a Spark DataFrame with the rows of a DuckDB query, as multisets.
 
-Doubles are compared to 12 significant digits, NaN equals NaN, timestamps are
-compared as UTC instants.
+Doubles are compared exactly (NaN equals NaN), timestamps as UTC instants, and
+the column types must be the same in both engines.
 """
 
 from __future__ import annotations
@@ -13,14 +13,25 @@ from collections import Counter
 import duckdb
 
 
+# Spark type names and the DuckDB types that hold the same values.
+SAME_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+}
+
+
 def duck(folder: str, sql: str, names=("associations", "association_lines", "term_scores")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in names:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
-    cols = [c for c in rel.columns]
-    return cols, rel.fetchall()
+    return list(rel.columns), [str(t) for t in rel.types], rel.fetchall()
 
 
 def norm(v):
@@ -33,7 +44,7 @@ def norm(v):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.12g}")
+        return repr(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -54,8 +65,9 @@ def normalized(rows):
 
 
 def assert_same(df, folder: str, sql: str):
-    cols, expected = duck(folder, sql)
+    cols, types, expected = duck(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    assert [SAME_TYPES.get(t, t) for _, t in df.dtypes] == types, (df.dtypes, types)
     got = Counter(rows_of(df))
     want = normalized(expected)
     if got != want:
