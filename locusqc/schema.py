@@ -67,7 +67,10 @@ HEADER_LINE = "\t".join(ASSOCIATION_COLUMNS)
 KEY_COLUMNS: tuple[str, ...] = ("ld_snp_rsID", "gwas_snp", "disease_efo_id", "gene_id", "gwas_pmid")
 
 # Accepted chromosome names on the current assembly: 1 to 22, X, Y and MT.
-CHROMOSOMES: tuple[str, ...] = tuple(str(i) for i in range(1, 23)) + ("X", "Y", "MT")
+CHROMOSOMES: tuple[str, ...] = (
+    "1", "2", "3", "4", "5", "6", "7", "8", "9", "10", "11", "12",
+    "13", "14", "15", "16", "17", "18", "19", "20", "21", "22", "X", "Y", "MT",
+)
 
 # The study source that the QC job keeps.
 CATALOGUE_SOURCE = "GWAS Catalog"
