@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     from locusqc.plans.exports import run_qc_job, write_counted
     from locusqc.plans.qc import QcOptions, qc_pipeline
     from locusqc.schema import TERM_SCORES_SCHEMA
+    from locusqc.sources.tables import spread_small_scan
     from locusqc.sources.tsv import read_association_files, read_term_scores_tsv
 
     spark = SparkSession.builder.appName("locusqc").getOrCreate()
@@ -42,9 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     else:
         term_rows = spark.read.parquet(args.term_table).select(*[f.name for f in TERM_SCORES_SCHEMA.fields])
     if args.lines:
-        n = run_qc_job(spark, spark.read.parquet(args.lines), term_rows, args.out, options)
+        lines = spread_small_scan(spark.read.parquet(args.lines))
+        n = run_qc_job(spark, lines, term_rows, args.out, options)
     else:
-        n = write_counted(qc_pipeline(read_association_files(spark, args.files), term_rows, options), args.out)
+        rows = read_association_files(spark, args.files)
+        n = write_counted(qc_pipeline(rows, term_rows, options), args.out)
     print(f"{n} rows retained after filtering and keeping one row per key, written to {args.out}")
     return 0
 

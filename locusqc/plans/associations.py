@@ -33,7 +33,7 @@ def association_key_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with enough evidence (consequence, functional genomics or nearest gene), 44 columns."""
-    t = TableFolder(spark, folder)
+    t = TableFolder(spark, folder, spread_small=True)
     return association_columns(score_associations(t.associations(), t.term_scores()).where(evidence_condition()))
 
 

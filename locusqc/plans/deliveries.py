@@ -17,12 +17,12 @@ def read_associations(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine report: lines the reader drops, with the reason."""
-    return _malformed_lines(TableFolder(spark, folder).association_lines())
+    return _malformed_lines(TableFolder(spark, folder, spread_small=True).association_lines())
 
 
 def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: arrival, line count, header, parsed rows and malformed lines."""
-    return deliveries.file_summary(TableFolder(spark, folder).association_lines())
+    return deliveries.file_summary(TableFolder(spark, folder, spread_small=True).association_lines())
 
 
 def files_without_header(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ def qc_files_to_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     The count is read back from the written folder by Spark.
     """
-    t = TableFolder(spark, folder)
+    t = TableFolder(spark, folder, spread_small=True)
     path = new_folder_path(spark, "qc")
     run_qc_job(spark, t.association_lines(), t.term_scores(), path)
     written = read_tsv_folder(spark, path, scored_schema())
@@ -87,7 +87,7 @@ def source_extract(spark: SparkSession, folder: str, source: str = CATALOGUE_SOU
 
     Returns the exported rows read back (51 columns); the count is observed while writing.
     """
-    t = TableFolder(spark, folder)
+    t = TableFolder(spark, folder, spread_small=True)
     scored = score_associations(t.associations(), t.term_scores()).where(source_condition(source))
     path = new_folder_path(spark, "source-extract")
     write_counted(scored.select(*SCORED_COLUMNS), path)

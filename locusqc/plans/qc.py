@@ -182,7 +182,7 @@ def retention_per_source(scored: DataFrame, options: QcOptions = QcOptions()) ->
 def _tables(spark, folder):
     from locusqc.sources.tables import TableFolder
 
-    t = TableFolder(spark, folder)
+    t = TableFolder(spark, folder, spread_small=True)
     return t.associations(), t.term_scores()
 
 

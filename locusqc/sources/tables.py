@@ -38,8 +38,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A small file written as one row group is read by a single task however many
     splits it has, so all work before the first shuffle would run on one core.
-    The costly per-row steps (scoring, line parsing) call this on their input;
-    cheap queries do not, as the extra shuffle would cost more than it saves.
+    Use it on a plain file scan followed by costly per-row work (scoring, line
+    parsing); cheap queries gain nothing from the extra shuffle. Counting the
+    partitions plans the DataFrame, so on an input that already holds a shuffle
+    adaptive execution would run that shuffle; ``TableFolder`` therefore applies
+    it to its scans only.
     When the scan has at most ``SMALL_SCAN_PARTITIONS`` partitions (a bounded
     amount of data) and fewer than the default parallelism, a round-robin
     repartition spreads it. A scan of many files or row groups never triggers it.
@@ -57,8 +60,8 @@ class TableFolder:
     """A folder holding ``<name>.parquet`` tables.
 
     Each accessor returns a lazy DataFrame bound to the table's fixed schema.
-    ``spread_small=True`` applies ``spread_small_scan`` to the fact tables; the
-    costly steps (scoring, line parsing) already spread their own input.
+    ``spread_small=True`` applies ``spread_small_scan`` to the fact tables, for
+    jobs that do costly per-row work on them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spread_small: bool = False):

@@ -32,7 +32,7 @@ from locusqc.operators.filters import qc_condition
 from locusqc.operators.scoring import score_associations
 from locusqc.schema import ASSOCIATION_COLUMNS, SCORED_COLUMNS
 from locusqc.sources.lines import classify_lines, parse_association_lines
-from locusqc.sources.tables import TableFolder
+from locusqc.sources.tables import TableFolder, spread_small_scan
 from locusqc.storage import new_folder_path
 from locusqc.streaming.runner import BatchFolders, Snapshots, run_available
 from locusqc.streaming.sources import line_stream
@@ -196,8 +196,8 @@ class LatestPerKey(_Job):
         self.prepare()
 
         def per_batch(lines: DataFrame, batch_id: int) -> None:
-            # Each micro-batch of lines goes through the batch code path.
-            self.sink.write(self._best(self._rows(lines)), batch_id)
+            # Each micro-batch of lines (a plain file scan) goes through the batch code path.
+            self.sink.write(self._best(self._rows(spread_small_scan(lines))), batch_id)
 
         run_available(self.lines(), per_batch, self.checkpoint)
 
