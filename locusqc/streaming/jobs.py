@@ -10,7 +10,8 @@ Stored copies of a line count once. The counting jobs remove them with Spark's
 streaming deduplication on (file name, line number), whose state lives in the
 checkpoint. No watermark is set: lines are counted however late they arrive, at
 the price of keeping every seen key in the state store (use the RocksDB state
-store provider for large volumes). ``LatestPerKey`` needs no deduplication, as a
+store provider for large volumes, or set ``dedupe_horizon`` to bound the state
+when lines later than the horizon may be dropped). ``LatestPerKey`` needs no deduplication, as a
 copy can never change a maximum.
 
 Each job processes what the source holds when ``run`` is called and stops; the
@@ -58,7 +59,15 @@ class _Job:
 
     PARTIAL: T.StructType
 
-    def __init__(self, spark: SparkSession, source_path: str, work_folder: str, max_files_per_trigger: int | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_path: str,
+        work_folder: str,
+        max_files_per_trigger: int | None,
+        dedupe_horizon: str | None = None,
+    ):
+        self.dedupe_horizon = dedupe_horizon
         self.spark = spark
         self.source_path = source_path
         self.work_folder = work_folder
@@ -73,6 +82,20 @@ class _Job:
     def lines(self) -> DataFrame:
         return line_stream(self.spark, self.source_path, self.max_files_per_trigger)
 
+    def new_lines(self, lines: DataFrame) -> DataFrame:
+        """Lines not seen before: stored copies of a (file, line number) count once.
+
+        Without ``dedupe_horizon`` every seen key stays in the state store, and a
+        line is counted however late it arrives. With a horizon such as
+        ``'7 days'``, keys leave the state once arrivals have moved that far past
+        them, which bounds the state; a line arriving later than the horizon is
+        then dropped instead of counted.
+        """
+        if self.dedupe_horizon is None:
+            return lines.dropDuplicates(["file_name", "line_no"])
+        watermarked = lines.withWatermark("delivered_at", self.dedupe_horizon)
+        return watermarked.dropDuplicatesWithinWatermark(["file_name", "line_no"])
+
     def prepare(self) -> None:
         self.sink.prepare()
         self.snapshots.prepare()
@@ -107,13 +130,13 @@ class HourlyDeliveryCounts(_Job):
         T.StructField("n_lines", T.LongType()),
     ])
 
-    def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None):
-        super().__init__(spark, source_path, work_folder, max_files_per_trigger)
+    def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None, dedupe_horizon=None):
+        super().__init__(spark, source_path, work_folder, max_files_per_trigger, dedupe_horizon)
 
     def run(self) -> None:
         self.prepare()
         stored = self.lines().select("file_name", "line_no", "delivered_at")
-        new_lines = stored.dropDuplicates(["file_name", "line_no"])
+        new_lines = self.new_lines(stored)
         keyed = new_lines.select(hour_start(F.col("delivered_at")).alias("window_start"), "file_name")
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -136,12 +159,12 @@ class SourceCounts(_Job):
 
     PARTIAL = T.StructType([T.StructField("gwas_source", T.StringType()), T.StructField("n_rows", T.LongType())])
 
-    def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None):
-        super().__init__(spark, source_path, work_folder, max_files_per_trigger)
+    def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None, dedupe_horizon=None):
+        super().__init__(spark, source_path, work_folder, max_files_per_trigger, dedupe_horizon)
 
     def run(self) -> None:
         self.prepare()
-        new_lines = self.lines().dropDuplicates(["file_name", "line_no"])
+        new_lines = self.new_lines(self.lines())
         rows = classify_lines(new_lines).where(~F.col("is_header_slot") & ~F.col("is_empty") & F.col("is_valid"))
         field = F.split(F.col("line"), "\t", -1)[_SOURCE_FIELD - 1]
         sources = rows.select(F.when(field != F.lit(""), field).alias("gwas_source"))

@@ -109,3 +109,14 @@ def test_streaming_qc_matches_the_batch_qc(spark, delivery_dirs):
     batch = qc_pipeline(parse_association_lines(t.association_lines()), t.term_scores())
     key = ["ck", "gwas_pvalue", "cluster_id", "vep_max_score", "fg_score", "snp_gene_dist"]
     assert sorted(rows_of(job.result().select(*key))) == sorted(rows_of(batch.select(*key)))
+
+
+def test_dedupe_horizon_bounds_state_and_keeps_timely_lines(spark, delivery_dirs):
+    folder = tables("sf0.01")
+    source, staging, work = delivery_dirs
+    chunks = _deliveries(folder, source)
+    _deliver(chunks, 0, len(chunks), staging)
+    # A horizon longer than the whole delivery period keeps every line.
+    job = SourceCounts(spark, source, work, max_files_per_trigger=2, dedupe_horizon="3650 days")
+    job.run()
+    assert_same(job.result(), folder, oracle_queries()["streaming_source_counts"])
