@@ -133,3 +133,17 @@ def test_signals_in_unit_range_score_between_half_and_nine_tenths(spark):
     scored = score_associations(associations_df(spark, rows), terms_df(spark))
     bounds = scored.agg(F.min("fg_score"), F.max("fg_score")).collect()[0]
     assert 0.5 - 1e-12 <= bounds[0] and bounds[1] <= 0.9 + 1e-12
+
+
+def test_scored_view_is_queryable_with_sql(spark):
+    from locusqc.operators.scoring import scored_view
+
+    rows = [association(cluster_id=i, ld_snp_rsID=f"rs{i}", **o) for i, (o, _) in enumerate(FILTER_CASES)]
+    scored = scored_view(associations_df(spark, rows), terms_df(spark), name="scored_for_test", cache=True)
+    try:
+        by_sql = spark.sql("SELECT count(*) AS n, sum(nearest_score) AS s FROM scored_for_test").first()
+        assert by_sql["n"] == len(rows)
+        assert by_sql["s"] == scored.agg(F.sum("nearest_score")).first()[0]
+    finally:
+        scored.unpersist()
+        spark.catalog.dropTempView("scored_for_test")
