@@ -161,6 +161,32 @@ def rejection_reasons(scored: DataFrame, options: QcOptions = QcOptions()) -> Da
     return per_failure.unionByName(outcome)
 
 
+def keys_kept_only_by_zero_nearest(scored: DataFrame, options: QcOptions = QcOptions()) -> DataFrame:
+    """``ck, n_rows``: keys the QC keeps only because a Nearest flag of 0 counts as evidence.
+
+    A key is kept when one of its rows passes all five conditions. Here the rows
+    passing them are counted per key, and keys are listed when none of those rows
+    would pass with a 0 flag treated as no evidence. One aggregation per key, with
+    partial aggregation before its shuffle.
+    """
+    from locusqc.functions import nearest_score
+    from locusqc.operators import filters as f
+
+    passing = scored.where(
+        f.qc_condition(options.source, options.chromosomes, options.min_consequence, options.max_distance)
+    )
+    strict = (
+        (nearest_score(F.col("Nearest"), zero_is_absent=True) > F.lit(0.0))
+        | (F.col("fg_score") > F.lit(0.0))
+        | F.isnan("fg_score")
+        | (F.col("vep_max_score") >= F.lit(float(options.min_consequence)))
+    )
+    per_key = passing.groupBy("ck").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.coalesce(strict, F.lit(False))).alias("n_strict")
+    )
+    return per_key.where(F.col("n_strict") == F.lit(0)).select("ck", "n_rows")
+
+
 def retention_per_source(scored: DataFrame, options: QcOptions = QcOptions()) -> DataFrame:
     """Per study source, the rows passing each non-source condition and all of them together."""
     from locusqc.operators import filters as f
@@ -236,6 +262,11 @@ def qc_rejection_reasons(spark, folder: str) -> DataFrame:
     return rejection_reasons(scored_associations(spark, folder))
 
 
+def zero_nearest_keys(spark, folder: str) -> DataFrame:
+    """Keys kept only because a Nearest flag of 0 counts as nearest-gene evidence."""
+    return keys_kept_only_by_zero_nearest(scored_associations(spark, folder))
+
+
 def retention_by_source(spark, folder: str) -> DataFrame:
     """Per source, rows passing evidence, chromosome and distance conditions."""
     return retention_per_source(scored_associations(spark, folder))

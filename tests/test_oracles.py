@@ -29,6 +29,7 @@ QUERIES = {
     "retention_by_source": qc.retention_by_source,
     "qc_rejection_reasons": qc.qc_rejection_reasons,
     "qc_funnel": qc.qc_funnel,
+    "zero_nearest_keys": qc.zero_nearest_keys,
     "read_associations": d.read_associations,
     "malformed_lines": d.malformed_lines,
     "delivery_summary": d.delivery_summary,

@@ -100,3 +100,13 @@ def test_source_and_chromosome_counts_add_up(spark, folder):
     assert levels == {2: total}
     outcomes = qc.qc_rejection_reasons(spark, path).agg(F.sum("n_rows")).first()[0]
     assert outcomes == total
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_zero_nearest_keys_are_the_difference_of_two_qc_runs(spark, folder):
+    path = tables(folder)
+    listed = {r["ck"] for r in qc.zero_nearest_keys(spark, path).collect()}
+    standard = {r["ck"] for r in qc.association_qc(spark, path).select("ck").collect()}
+    strict = {r["ck"] for r in qc.qc_zero_nearest_absent(spark, path).select("ck").collect()}
+    assert listed == standard - strict
+    assert listed
