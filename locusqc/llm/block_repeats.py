@@ -34,7 +34,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, frequ
     an id count as one document, so they don't repeat each other. An empty table gives an
     empty result.
     """
-    spec = repeats.Windows(length, max(1, length // 3), words=True, keep_first=False)
+    spec = repeats.Windows(length, max(1, length // 4), words=True, keep_first=False)
     found = repeats.repeated_windows(docs, spec, block_matches(spec), frequent)
     return repeats.without_spans(docs, found, _cut, "string")
 

@@ -5,15 +5,19 @@ are and only small parts of them meet:
 
 1. Each text is sampled at *anchors*: of every window of ``length`` units, the
    position whose ``gram`` following units hash lowest. Equal windows have their
-   anchor at the same offset, so a repeated window has a repeated anchor.
-2. Anchors are counted over the corpus by their hash. An anchor that repeats within
-   a slice of text is known to repeat, so it's sent on once for the slice; a
-   passage that a third of all texts share costs a row per slice, not one per text.
-3. Around each repeated anchor, the text that its windows cover (a *context*) goes
-   to the shard of the anchor's hash. A `settle` function compares the contexts of a
-   shard and returns the window starts that repeat. Equal contexts of a slice are
-   sent once. Contexts of a very frequent anchor are cut into single windows,
-   dealt out by their own content, so that no shard gets an unbounded group.
+   anchor at the same offset, so a repeated window has a repeated anchor. The text that
+   the windows of an anchor cover is its *context*.
+2. Anchors meet by their hash, each with a hash of its context. Where a whole context
+   occurred before, all its windows are repeats. What is left to settle is the first
+   occurrence of each context whose anchor also has other contexts: the ends of repeats.
+3. These contexts go to the shard of their anchor's hash. A `settle` function compares
+   the contexts of a shard and returns the window starts that repeat.
+
+No group grows with the number of copies. Each slice of text sends one row for equal
+contexts. An anchor that has several contexts in a slice (as the end of a common line
+has) is known to need settling, so those rows are dealt by their context and one row
+tells the other slices. Contexts of a very frequent anchor are cut into single windows,
+dealt out by their own content.
 
 Windows are located by (document id, start). Documents without an id take no part,
 and rows that share an id count as one document.
@@ -33,9 +37,11 @@ from locusqc.llm.tables import stored
 from locusqc.llm.text import (
     BYTE_CODES,
     mixed,
+    prefix_sums,
     rolling_hashes,
     slices,
     sliding_min,
+    span_hashes,
     word_bounds,
     word_hashes,
 )
@@ -96,31 +102,65 @@ def anchor_runs(units: Units, spec: Windows) -> tuple[np.ndarray, np.ndarray, np
     return text[begins], begins, ends, grams[anchors[begins]]
 
 
+_ANCHORS = "route long, context long, doc_id long, start long, width int, n int, key long"
+
+
 def _anchor_rows(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows to meet by route: first contexts of a slice, notes of anchors with several, and settled repeats (no context)."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in slices(batch.column(1)):
-                text, _, _, keys = anchor_runs(Units.of(data, offsets, spec.words), spec)
-                order = np.argsort(keys)
-                keys, docs = keys[order], ids[first:end][text[order]]
-                new = np.ones(len(keys), bool)
-                new[1:] = keys[1:] != keys[:-1]
-                counts = np.diff(np.append(np.flatnonzero(new), len(keys)))
-                several = np.repeat(counts > 1, counts)
-                # One row for each anchor of the slice; then the documents already known to repeat it.
-                known = pa.array(keys[several].view(np.int64))
-                own = mixed(keys[several] ^ docs[several].astype(np.uint64)).view(np.int64)
+                units = Units.of(data, offsets, spec.words)
+                text, begins, ends, keys = anchor_runs(units, spec)
+                contexts = span_hashes(prefix_sums(units.codes), begins, ends + spec.length - 1)
+                docs, starts, width = ids[first:end][text].astype(np.int64), begins - units.firsts[text], ends - begins
+                order = np.lexsort((starts, docs, contexts, keys))
+                keys, contexts, docs, starts, width = (x[order] for x in (keys, contexts, docs, starts, width))
+                new_key = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+                new = new_key | np.append(True, contexts[1:] != contexts[:-1])[: len(keys)]
+                head = np.flatnonzero(new)
+                of = head[np.cumsum(new) - 1] if len(head) else head
+                later = (docs != docs[of]) | (starts != starts[of])
+                copies = np.add.reduceat(later, head) if len(head) else head
+                # Anchors with several contexts here.
+                key_of = np.cumsum(new_key[head]) - 1
+                kinds = np.bincount(key_of)[key_of] if len(head) else head
+                several = kinds > 1
+                noted = head[new_key[head] & several]
+                route = np.where(several, mixed(keys[head] ^ contexts[head]), keys[head])
+                done = _joined_runs(docs[later], starts[later], width[later])
+                none = np.zeros(len(noted), np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([keys[new].view(np.int64), own])),
-                    pa.array(np.concatenate([counts, np.repeat(counts, counts)[several]]).astype(np.int32)),
-                    pa.array(np.concatenate([docs[new], docs[several]]), mask=np.concatenate([counts > 1, np.zeros(len(own), bool)])),
-                    pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), known]),
-                ], ["route", "n", "doc_id", "known"])
+                    pa.array(np.concatenate([route, keys[noted], mixed((done[0] ^ (done[1] << 20)).astype(np.uint64))]).view(np.int64)),
+                    pa.array(np.concatenate([contexts[head].view(np.int64), none, done[0]]), mask=_last(len(head) + len(noted), len(done[0]))),
+                    pa.array(np.concatenate([docs[head], none, done[0]]), mask=_middle(len(head), len(noted), len(done[0]))),
+                    pa.array(np.concatenate([starts[head], none, done[1]])),
+                    pa.array(np.concatenate([width[head], none, done[2]]).astype(np.int32)),
+                    pa.array(np.concatenate([np.minimum(copies, 1) + 1, kinds[several & new_key[head]], done[2] * 0]).astype(np.int32)),
+                    pa.array(np.concatenate([keys[head].view(np.int64), none, done[0]]), mask=~np.concatenate([several, _middle(0, 0, len(noted) + len(done[0]))])),
+                ], [name.split()[0] for name in _ANCHORS.split(", ")])
 
     return rows
 
 
+def _last(before: int, n: int) -> np.ndarray:
+    return np.repeat([False, True], [before, n])
+
+
+def _middle(before: int, n: int, after: int) -> np.ndarray:
+    return np.repeat([False, True, False], [before, n, after])
+
+
+def _joined_runs(docs: np.ndarray, starts: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that follow on each other, joined."""
+    order = np.lexsort((starts, docs))
+    docs, starts, width = docs[order], starts[order], width[order]
+    new = np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + width[:-1]))[: len(docs)]
+    return docs[new], starts[new], np.add.reduceat(width, np.flatnonzero(new)) if len(docs) else width
+
+
 def _context_rows(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,12 +169,12 @@ def _context_rows(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             for first, end, data, offsets in slices(batch.column(1)):
                 units = Units.of(data, offsets, spec.words)
                 text, begins, ends, keys = anchor_runs(units, spec)
-                wanted = {
-                    name: np.isin(keys, np.unique(np.asarray(column[first:end].flatten()).view(np.uint64)))
-                    for name, column in lists.items()
-                }
-                frequent = wanted["frequent"]
-                usual = wanted["usual"] & ~frequent
+                wanted = {}
+                for name, column in lists.items():
+                    part = column[first:end]
+                    sizes = np.diff(part.offsets.to_numpy())
+                    wanted[name] = np.isin(begins, part.flatten().to_numpy() + np.repeat(units.firsts[:-1], sizes))
+                frequent, usual = wanted["frequent"], wanted["usual"]
                 # A frequent anchor's windows go one by one, by their own content.
                 many = (ends - begins)[frequent]
                 single = np.repeat(begins[frequent] - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -191,22 +231,37 @@ def repeated_windows(docs: DataFrame, spec: Windows, settle: Settle, frequent: i
     ``docs`` has the columns doc_id (a whole number) and text. Null and short texts have no windows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    anchors = docs.mapInArrow(_anchor_rows(spec), "route long, n int, doc_id long, known long")
-    total = F.sum("n").over(Window.partitionBy("route"))
-    repeated = stored(
-        anchors.withColumn("total", total)
-        .where("total > 1")
-        .select("doc_id", F.coalesce("known", "route").alias("key"), F.when(F.isnull("known"), F.col("total")).alias("total")),
-        "repeated-anchors",
+    route, context = Window.partitionBy("route"), Window.partitionBy("route", "context")
+    place = F.struct("doc_id", "start")
+    met = (
+        docs.mapInArrow(_anchor_rows(spec), _ANCHORS)
+        .withColumns({
+            "total": F.sum("n").over(route),
+            "contested": (F.min("context").over(route) != F.max("context").over(route)) | F.col("key").isNotNull(),
+        })
+        # An anchor that occurs once has nothing to settle.
+        .where(f"(doc_id is not null and (total > 1 or context is null or key is not null)) or total > {frequent}")
+        .withColumns({"first": F.min(place).over(context), "last": F.max(place).over(context)})
+    )
+    again = place != F.col("first")
+    if not spec.keep_first:
+        again = (F.col("first") != F.col("last")) | (F.col("n") > 1)
+    met = stored(
+        met.select(
+            "doc_id", "start", "width", "total", F.coalesce("key", "route").alias("key"),
+            (F.isnull("context") | again).alias("settled"),
+            (F.col("context").isNotNull() & F.col("contested") & (place == F.col("first"))).alias("open"),
+        ).where(f"settled or open or total > {frequent}"),
+        "met-anchors",
     )
-    often = repeated.where(F.col("total") > frequent).select("key").distinct().withColumn("often", F.lit(True))
+    often = met.where(F.col("total") > frequent).select("key").distinct().withColumn("often", F.lit(True))
     shared = (
-        repeated.where("doc_id is not null")
+        met.where("open and doc_id is not null")
         .join(often, "key", "left")
         .groupBy("doc_id")
         .agg(
-            F.collect_set(F.when(F.isnull("often"), F.col("key"))).alias("usual"),
-            F.collect_set(F.when(F.col("often"), F.col("key"))).alias("frequent"),
+            F.collect_list(F.when(F.isnull("often"), F.col("start"))).alias("usual"),
+            F.collect_list(F.when(F.col("often"), F.col("start"))).alias("frequent"),
         )
     )
     contexts = (
@@ -246,7 +301,8 @@ def repeated_windows(docs: DataFrame, spec: Windows, settle: Settle, frequent: i
         .groupBy("shard")
         .applyInArrow(compare, "doc_id long, start long, end long")
     )
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    settled = met.where("settled and doc_id is not null").select("doc_id", "start", (F.col("start") + F.col("width") + spec.length - 1).alias("end"))
+    return found.union(settled).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _whole_keys(contexts: pa.ChunkedArray, keys: np.ndarray, size: int = 1 << 20):

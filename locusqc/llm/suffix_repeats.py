@@ -31,7 +31,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES, frequen
     A null text is empty. Documents without an id are returned whole. Rows that share an id
     count as one document. An empty table gives an empty result.
     """
-    spec = repeats.Windows(length, max(1, length // 3), words=False, keep_first=True)
+    spec = repeats.Windows(length, max(1, length // 4), words=False, keep_first=True)
     found = repeats.repeated_windows(docs, spec, suffix_matches(spec), frequent)
     return repeats.without_spans(docs, found, _cut, "binary")
 
