@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Tokens of a window.
 WINDOW = 4096
 #: Words whose token ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 
 
 def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 2) -> DataFrame:
