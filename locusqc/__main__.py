@@ -1,6 +1,6 @@
 """Command line: run the QC job from delivered files to a TSV folder.
 
-    python -m locusqc --in 'deliveries/*.tsv' --terms eco_scores.tsv --out qc-output/
+    python -m locusqc --in 'deliveries/*.tsv' --terms terms.tsv --out qc-output/
     spark-submit --py-files locusqc.zip locusqc/__main__.py --lines lines.parquet ...
 
 ``--in`` takes delivered TSV files (a file, folder or glob); ``--lines`` takes a
@@ -33,7 +33,6 @@ def main(argv: list[str] | None = None) -> int:
     from locusqc.plans.exports import run_qc_job, write_counted
     from locusqc.plans.qc import QcOptions, qc_pipeline
     from locusqc.schema import TERM_SCORES_SCHEMA
-    from locusqc.sources.tables import spread_small_scan
     from locusqc.sources.tsv import read_association_files, read_term_scores_tsv
 
     spark = SparkSession.builder.appName("locusqc").getOrCreate()
@@ -43,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         term_rows = spark.read.parquet(args.term_table).select(*[f.name for f in TERM_SCORES_SCHEMA.fields])
     if args.lines:
-        lines = spread_small_scan(spark.read.parquet(args.lines))
+        lines = spark.read.parquet(args.lines)
         n = run_qc_job(spark, lines, term_rows, args.out, options)
     else:
         rows = read_association_files(spark, args.files)

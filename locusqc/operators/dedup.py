@@ -34,33 +34,6 @@ def ranking(df: DataFrame, keys: tuple[str, ...], keep: str = "max", order_by: s
     return [primary] + [F.col(c).asc_nulls_last() for c in tie_break] + [F.col(c).asc_nulls_last() for c in rest]
 
 
-def ordering_key(
-    columns: list[str],
-    keys: tuple[str, ...] = ("ck",),
-    keep: str = "max",
-    order_by: str = "gwas_pvalue",
-    tie_break: tuple[str, ...] = ("cluster_id",),
-) -> Column:
-    """One struct whose ascending order is the order of ``ranking``: the smallest is kept.
-
-    For aggregations that cannot use a window, such as a streaming aggregation:
-    ``min_by(row, ordering_key(...))`` picks the same row as ``one_per_group``.
-    """
-    if keep not in ("max", "min"):
-        raise ValueError(f"keep must be 'max' or 'min', not {keep!r}")
-    p = F.col(order_by)
-    if keep == "max":
-        # Largest first: NaN, then numbers descending, then NULL.
-        primary = [p.isNull(), ~F.isnan(p), -p]
-    else:
-        # Smallest first: numbers ascending, then NaN, then NULL.
-        primary = [p.isNull(), F.isnan(p), p]
-    used = set(keys) | {order_by} | set(tie_break)
-    rest = [c for c in columns if c not in used]
-    parts = primary + [x for c in list(tie_break) + rest for x in (F.col(c).isNull(), F.col(c))]
-    return F.struct(*[x.alias(f"k{i}") for i, x in enumerate(parts)])
-
-
 def one_per_group(
     df: DataFrame,
     keys: tuple[str, ...] = ("ck",),

@@ -81,10 +81,6 @@ def qc_condition(
     )
 
 
-def filter_evidence(scored: DataFrame, min_consequence: float = MIN_CONSEQUENCE_SCORE) -> DataFrame:
-    return scored.where(evidence_condition(min_consequence))
-
-
 def filter_source(df: DataFrame, source: str = CATALOGUE_SOURCE) -> DataFrame:
     return df.where(source_condition(source))
 

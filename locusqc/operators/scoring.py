@@ -9,9 +9,7 @@
 ``snp_gene_dist``       variant-to-gene distance, 2147483647 when undefined
 
 All seven are native column expressions. Only the consequence score needs the
-dictionary; it arrives as a single map value (a scalar subquery) when the
-dictionary is small enough, and otherwise each distinct consequence list is
-scored once and joined back.
+dictionary, which arrives as a single map value (a scalar subquery).
 """
 
 from __future__ import annotations
@@ -29,17 +27,12 @@ from locusqc.functions import (
 )
 from locusqc.functions.once import with_columns_once
 from locusqc.functions.consequence import best_token, consequence_score, consequence_term
-from locusqc.operators.terms import term_lookup, term_score_map
+from locusqc.operators.terms import term_score_map
 from locusqc.schema import KEY_COLUMNS
 
-# Largest dictionary that is shipped to every task as a map. A map lookup is a
-# linear scan in Spark, so beyond this size the join path is also faster.
-MAX_BROADCAST_TERMS = 10_000
-
 _MAP = "__term_scores"
 _BEST = "__consequence"
 _TOKENS = "__tokens"
-_JOIN_KEY = "__list_key"
 
 
 def with_association_key(df: DataFrame, columns: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
@@ -47,69 +40,19 @@ def with_association_key(df: DataFrame, columns: tuple[str, ...] = KEY_COLUMNS)
     return df.withColumn("ck", association_key(*columns))
 
 
-def with_consequence(
-    df: DataFrame, terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS
-) -> DataFrame:
+def with_consequence(df: DataFrame, terms: DataFrame) -> DataFrame:
     """Add ``vep_max_score`` and ``vep_max_score_term`` from the dictionary ``terms``.
 
-    The dictionary's size is checked with a count. Up to ``max_broadcast_terms``
-    terms it becomes one map value, computed once by a scalar subquery and shipped
-    to every task, so the fact table is scored where it lies, without a join or a
-    shuffle. A larger dictionary is joined instead: each distinct consequence
-    list is split and scored once, and the result is joined back, letting Spark
-    choose how to join it.
-    """
-    if term_lookup(terms).count() <= max_broadcast_terms:
-        with_map = df.withColumn(_MAP, term_score_map(terms, _MAP).select(_MAP).scalar())
-        tokens = with_map.withColumn(_TOKENS, split_consequence_terms(F.col("vep_terms")))
-        best = with_columns_once(tokens, {_BEST: best_token(F.col(_TOKENS), F.col(_MAP))})
-        return best.withColumn("vep_max_score", consequence_score(F.col(_BEST))).withColumn(
-            "vep_max_score_term", consequence_term(F.col(_BEST))
-        ).drop(_MAP, _TOKENS, _BEST)
-    return _with_consequence_by_join(df, terms)
-
-
-def consequence_per_list(lists: DataFrame, terms: DataFrame) -> DataFrame:
-    """Score a DataFrame of distinct ``vep_terms`` values by joining the dictionary.
-
-    Tokens are exploded with their positions, joined to the dictionary, and the
-    best (score, leftmost position) is kept per list. NULL and 'N/A' lists are
-    left out; callers give them score 0 and term ''.
+    The dictionary becomes one map value, computed once by a scalar subquery and
+    shipped to every task, so the fact table is scored where it lies, without a join
+    or a shuffle. A dictionary too large to ship fails with a clear error.
     """
-    tokens = lists.select(
-        "vep_terms", F.posexplode(split_consequence_terms(F.col("vep_terms"))).alias("pos", "token")
-    )
-    lookup = term_lookup(terms).select(F.col("term").alias("token"), "score")
-    ranked = tokens.join(lookup, "token", "left").select(
-        "vep_terms",
-        F.struct(
-            F.coalesce("score", F.lit(0.0)).alias("score"), (-F.col("pos")).alias("neg_position"), "token"
-        ).alias("r"),
-    )
-    return ranked.groupBy("vep_terms").agg(F.max("r").alias("r")).select(
-        "vep_terms", F.col("r.score").alias("vep_max_score"), F.col("r.token").alias("vep_max_score_term")
-    )
-
-
-def _with_consequence_by_join(df: DataFrame, terms: DataFrame) -> DataFrame:
-    """The join path of ``with_consequence``.
-
-    NULL and 'N/A' lists never match and always score (0, ''). They could be a
-    large share of the rows, so instead of sending them all to the reducer of one
-    key, they join on a salt derived from the whole row (deterministic, so a
-    retried task routes rows the same way); their result does not depend on it.
-    """
-    lists = df.select("vep_terms").where(F.col("vep_terms").isNotNull()).distinct()
-    scored_lists = consequence_per_list(lists, terms).withColumnRenamed("vep_terms", _JOIN_KEY)
-    no_list = F.col("vep_terms").isNull() | (F.col("vep_terms") == F.lit("N/A"))
-    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
-    keyed = df.withColumn(_JOIN_KEY, F.when(no_list, salt).otherwise(F.col("vep_terms")))
-    joined = keyed.join(scored_lists, _JOIN_KEY, "left")
-    return joined.select(
-        *df.columns,
-        F.when(no_list, F.lit(0.0)).otherwise(F.coalesce("vep_max_score", F.lit(0.0))).alias("vep_max_score"),
-        F.when(no_list, F.lit("")).otherwise(F.coalesce("vep_max_score_term", F.lit(""))).alias("vep_max_score_term"),
-    )
+    with_map = df.withColumn(_MAP, term_score_map(terms, _MAP).select(_MAP).scalar())
+    tokens = with_map.withColumn(_TOKENS, split_consequence_terms(F.col("vep_terms")))
+    best = with_columns_once(tokens, {_BEST: best_token(F.col(_TOKENS), F.col(_MAP))})
+    return best.withColumn("vep_max_score", consequence_score(F.col(_BEST))).withColumn(
+        "vep_max_score_term", consequence_term(F.col(_BEST))
+    ).drop(_MAP, _TOKENS, _BEST)
 
 
 def with_nearest_score(df: DataFrame, zero_is_absent: bool = False) -> DataFrame:
@@ -137,11 +80,10 @@ def score_associations(
     associations: DataFrame,
     terms: DataFrame,
     zero_is_absent: bool = False,
-    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
     """The association rows with the seven derived columns appended, unfiltered."""
     df = with_association_key(associations)
-    df = with_consequence(df, terms, max_broadcast_terms)
+    df = with_consequence(df, terms)
     df = with_nearest_score(df, zero_is_absent)
     df = with_functional_score(df)
     return with_gene_distance(df)

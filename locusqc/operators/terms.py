@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A real dictionary has under a hundred terms; a map lookup reads the map from its start.
+MAX_SHIPPED_TERMS = 10_000
+
+
 def valid_term_lines(terms: DataFrame) -> DataFrame:
     """Dictionary lines that define a score for a term."""
     return terms.where(F.col("term").isNotNull() & (F.col("term") != F.lit("")) & F.col("score").isNotNull())
@@ -28,14 +32,15 @@ def term_lookup(terms: DataFrame) -> DataFrame:
     )
 
 
-def term_score_map(terms: DataFrame, column: str = "term_scores") -> DataFrame:
+def term_score_map(terms: DataFrame, column: str = "term_scores", most: int = MAX_SHIPPED_TERMS) -> DataFrame:
     """A one-row DataFrame holding the dictionary as ``map<term, score>``.
 
-    Meant to be shipped to every task as one value; callers check the size of the
-    dictionary first (see ``locusqc.operators.scoring.with_consequence``).
+    Meant to be shipped to every task as one value, so more than ``most`` terms are an error.
     """
     lookup = term_lookup(terms)
-    return lookup.agg(F.map_from_entries(F.collect_list(F.struct("term", "score"))).alias(column))
+    entries = F.map_from_entries(F.collect_list(F.struct("term", "score")))
+    message = f"the consequence dictionary has more than {most} terms, too many to ship to every task"
+    return lookup.agg(F.when(F.count(F.lit(1)) <= most, entries).otherwise(F.raise_error(F.lit(message))).alias(column))
 
 
 def term_conflicts(terms: DataFrame) -> DataFrame:

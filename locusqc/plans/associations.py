@@ -21,6 +21,7 @@ from locusqc.operators.filters import (
     filter_source as _filter_source,
 )
 from locusqc.operators.scoring import score_associations
+from locusqc.operators.terms import term_lookup
 from locusqc.schema import ASSOCIATION_COLUMNS, KEY_COLUMNS
 from locusqc.sources.tables import TableFolder
 
@@ -33,7 +34,7 @@ def association_key_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with enough evidence (consequence, functional genomics or nearest gene), 44 columns."""
-    t = TableFolder(spark, folder, spread_small=True)
+    t = TableFolder(spark, folder)
     return association_columns(score_associations(t.associations(), t.term_scores()).where(evidence_condition()))
 
 
@@ -85,9 +86,9 @@ def catalogue_within_1mb(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = reports.catalogue_within(TableFolder(spark, folder).associations())
     distance = F.abs(F.col("GRCh38_pos").cast("long") - F.col("GRCh38_gene_pos").cast("long")).cast("int")
-    keyed = df.select(association_key().alias("ck"), *ASSOCIATION_COLUMNS, distance.alias("snp_gene_dist"))
+    keyed = df.select(association_key().alias("ck"), "gwas_pvalue", "cluster_id", distance.alias("snp_gene_dist"))
     kept = one_per_group(keyed, keys=("ck",), keep="max")
-    return kept.select("ck", "gwas_pvalue", "cluster_id", "snp_gene_dist")
+    return kept
 
 
 def count_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,3 +176,37 @@ def approx_variants_per_disease(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_pvalue_quantiles_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_pvalue_quantiles(TableFolder(spark, folder).associations())
+
+
+def term_usage_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dictionary score: its terms, and the rows, keys and otherwise unsupported rows whose consequence has it."""
+    t = TableFolder(spark, folder)
+    scored = score_associations(t.associations(), t.term_scores())
+    other = F.col("Nearest").isNotNull() | F.coalesce((F.col("fg_score") > 0) | F.isnan("fg_score"), F.lit(False))
+    used = scored.groupBy(F.col("vep_max_score").alias("score")).agg(
+        F.count("*").alias("n_rows"), F.count_distinct("ck").alias("n_keys"), F.count_if(~other).alias("n_deciding")
+    )
+    terms = term_lookup(t.term_scores()).groupBy("score").agg(F.count("*").alias("n_terms"))
+    none = spark.range(1).select(F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_terms"))
+    levels = terms.union(none).groupBy("score").agg(F.sum("n_terms").alias("n_terms"))
+    return levels.join(used, "score", "left").select("score", "n_terms", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_keys", "n_deciding")])
+
+
+def identifier_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Variants, genes and diseases whose rows disagree on position or name, and how many rows are in the minority."""
+    nothing = F.lit(0)
+    kinds = [
+        ("variant_position", "ld_snp_rsID", "GRCh38_chrom", F.col("GRCh38_pos")),
+        ("gene_position", "gene_id", "GRCh38_gene_chrom", F.col("GRCh38_gene_pos")),
+        ("gene_symbol", "gene_id", "gene_symbol", nothing),
+        ("disease_name", "disease_efo_id", "disease_name", nothing),
+    ]
+    pairs = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"), F.col(name).alias("name"), place.alias("place"))
+        for kind, key, name, place in kinds
+    ])
+    values = TableFolder(spark, folder).associations().select(F.inline(pairs)).dropna().groupBy("kind", "id", "name", "place").count()
+    found = values.groupBy("kind", "id").agg(
+        F.count("*").alias("n_values"), F.sum("count").alias("n_rows"), (F.sum("count") - F.max("count")).alias("n_minority")
+    )
+    return found.where("n_values > 1")

@@ -1,6 +1,6 @@
 SELECT ck, gwas_pvalue, cluster_id, snp_gene_dist
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY ck ORDER BY gwas_pvalue DESC NULLS LAST, cluster_id ASC NULLS LAST, "ld_snp_rsID" ASC NULLS LAST, "chrom" ASC NULLS LAST, "pos" ASC NULLS LAST, "GRCh38_chrom" ASC NULLS LAST, "GRCh38_pos" ASC NULLS LAST, "afr_maf" ASC NULLS LAST, "amr_maf" ASC NULLS LAST, "eas_maf" ASC NULLS LAST, "eur_maf" ASC NULLS LAST, "sas_maf" ASC NULLS LAST, "gene_symbol" ASC NULLS LAST, "gene_id" ASC NULLS LAST, "gene_chrom" ASC NULLS LAST, "gene_tss" ASC NULLS LAST, "GRCh38_gene_chrom" ASC NULLS LAST, "GRCh38_gene_pos" ASC NULLS LAST, "disease_name" ASC NULLS LAST, "disease_efo_id" ASC NULLS LAST, "score" ASC NULLS LAST, "rank" ASC NULLS LAST, "r2" ASC NULLS LAST, "gwas_source" ASC NULLS LAST, "gwas_snp" ASC NULLS LAST, "gwas_pvalue_description" ASC NULLS LAST, "gwas_odds_ratio" ASC NULLS LAST, "gwas_beta" ASC NULLS LAST, "gwas_size" ASC NULLS LAST, "gwas_pmid" ASC NULLS LAST, "gwas_study" ASC NULLS LAST, "gwas_reported_trait" ASC NULLS LAST, "ls_snp_is_gwas_snp" ASC NULLS LAST, "vep_terms" ASC NULLS LAST, "vep_sum" ASC NULLS LAST, "vep_mean" ASC NULLS LAST, "GTEx" ASC NULLS LAST, "VEP" ASC NULLS LAST, "Fantom5" ASC NULLS LAST, "DHS" ASC NULLS LAST, "PCHiC" ASC NULLS LAST, "Nearest" ASC NULLS LAST, "Regulome" ASC NULLS LAST, "VEP_reg" ASC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY ck ORDER BY gwas_pvalue DESC NULLS LAST, cluster_id ASC NULLS LAST, snp_gene_dist) AS rn
   FROM (SELECT concat_ws('_', ld_snp_rsID, gwas_snp, disease_efo_id, gene_id, gwas_pmid) AS ck,
                CAST(abs(CAST(GRCh38_pos AS BIGINT) - CAST(GRCh38_gene_pos AS BIGINT)) AS INTEGER) AS snp_gene_dist, *
         FROM associations

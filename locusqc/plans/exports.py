@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from locusqc.operators.filters import source_condition
+from locusqc.operators.merge import merge_qc
 from locusqc.operators.scoring import score_associations
 from locusqc.plans.qc import QcOptions, qc_pipeline
 from locusqc.schema import ASSOCIATION_SCHEMA, CATALOGUE_SOURCE, SCORED_COLUMNS
@@ -61,18 +62,24 @@ def run_qc_job(
     return write_counted(qc_pipeline(associations, terms, options), output_path, fmt)
 
 
-def qc_files_to_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the file-to-file QC job into a new folder; returns ``output_path, retained_rows``.
+def merge_delivery(
+    spark: SparkSession, curated: DataFrame, lines: DataFrame, terms: DataFrame, output_path: str, options: QcOptions = QcOptions()
+) -> int:
+    """QC newly delivered lines and write them, merged into a curated table, as a new Parquet folder.
 
-    The count is read back from the written folder by Spark.
+    ``curated`` is an earlier result of this job or of ``run_qc_job`` (51 columns). Returns the
+    number of rows written. The curated table itself isn't changed.
     """
-    t = TableFolder(spark, folder, spread_small=True)
+    new = qc_pipeline(parse_association_lines(lines, dedupe=False), terms, options)
+    return write_counted(merge_qc(curated, new, options.keep, options.strict_key), output_path, "parquet")
+
+
+def qc_files_to_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the file-to-file QC job into a new folder; returns ``output_path, retained_rows``."""
+    t = TableFolder(spark, folder)
     path = new_folder_path(spark, "qc")
-    run_qc_job(spark, t.association_lines(), t.term_scores(), path)
-    written = read_tsv_folder(spark, path, scored_schema())
-    return written.agg(F.count(F.lit(1)).alias("retained_rows")).select(
-        F.lit(path).alias("output_path"), "retained_rows"
-    )
+    n = run_qc_job(spark, t.association_lines(), t.term_scores(), path)
+    return spark.createDataFrame([(path, n)], "output_path string, retained_rows long")
 
 
 def write_associations_tsv(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,10 +92,10 @@ def write_associations_tsv(spark: SparkSession, folder: str) -> DataFrame:
 def source_extract(spark: SparkSession, folder: str, source: str = CATALOGUE_SOURCE) -> DataFrame:
     """Export the scored rows of one source, with no other filter, to a new TSV folder.
 
-    Returns the exported rows read back (51 columns); the count is observed while writing.
+    Returns ``output_path, n_rows``.
     """
-    t = TableFolder(spark, folder, spread_small=True)
+    t = TableFolder(spark, folder)
     scored = score_associations(t.associations(), t.term_scores()).where(source_condition(source))
     path = new_folder_path(spark, "source-extract")
-    write_counted(scored.select(*SCORED_COLUMNS), path)
-    return read_tsv_folder(spark, path, scored_schema())
+    n = write_counted(scored.select(*SCORED_COLUMNS), path)
+    return spark.createDataFrame([(path, n)], "output_path string, n_rows long")

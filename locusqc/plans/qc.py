@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from locusqc.operators.dedup import one_per_group
 from locusqc.operators.filters import qc_filter
-from locusqc.operators.scoring import MAX_BROADCAST_TERMS, score_associations
+from locusqc.operators.scoring import score_associations
 from locusqc.schema import (
     CATALOGUE_SOURCE,
     CHROMOSOMES,
@@ -44,12 +44,11 @@ class QcOptions:
     keep: str = "max"
     strict_key: bool = False
     zero_is_absent: bool = False
-    max_broadcast_terms: int = MAX_BROADCAST_TERMS
 
 
 def qc_filtered(associations: DataFrame, terms: DataFrame, options: QcOptions = QcOptions()) -> DataFrame:
     """Scored rows that pass all five conditions (51 columns), before one-per-key."""
-    scored = score_associations(associations, terms, options.zero_is_absent, options.max_broadcast_terms)
+    scored = score_associations(associations, terms, options.zero_is_absent)
     return qc_filter(
         scored,
         source=options.source,
@@ -75,11 +74,6 @@ def retained_keys(qc: DataFrame) -> DataFrame:
     return qc.select("ck", "gwas_pvalue", "cluster_id")
 
 
-def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
-    """A one-row count, computed by Spark (partial counts per task, then one sum)."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def qc_funnel_counts(scored: DataFrame, options: QcOptions = QcOptions()) -> DataFrame:
     """``stage_order, stage, n_rows``: rows passing each condition alone, all five, and one per key.
 
@@ -138,27 +132,17 @@ def rejection_reasons(scored: DataFrame, options: QcOptions = QcOptions()) -> Da
         ("distance", f.distance_condition(options.max_distance)),
         ("evidence", f.evidence_condition(options.min_consequence)),
     ]
-    reason = F.lit("passes")
+    reason = F.lit(None).cast("string")
     for name, cond in reversed(conditions):
         reason = F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)).otherwise(reason)
-    failed = scored.select(reason.alias("reason")).where(F.col("reason") != F.lit("passes"))
-    per_failure = failed.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-    passing = scored.where(
-        f.qc_condition(options.source, options.chromosomes, options.min_consequence, options.max_distance)
-    )
-    keys = KEY_COLUMNS if options.strict_key else ("ck",)
-    totals = passing.agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("kept")
-    )
-    outcome = totals.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("not_kept_for_key").alias("reason"), (F.col("n") - F.col("kept")).alias("n_rows")),
-                F.struct(F.lit("kept").alias("reason"), F.col("kept").alias("n_rows")),
-            )
-        )
+    keys = F.struct(*KEY_COLUMNS) if options.strict_key else F.struct("ck")
+    counts = scored.select(reason.alias("reason"), keys.alias("key")).agg(
+        *[F.count_if(F.col("reason") == name).alias(name) for name, _ in conditions],
+        F.count_if(F.isnull("reason")).alias("passing"),
+        F.count_distinct(F.when(F.isnull("reason"), F.col("key"))).alias("kept"),
     )
-    return per_failure.unionByName(outcome)
+    rows = counts.withColumn("not_kept_for_key", F.col("passing") - F.col("kept"))
+    return rows.select(F.inline(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n_rows")) for r in REJECTION_REASONS])))
 
 
 def keys_kept_only_by_zero_nearest(scored: DataFrame, options: QcOptions = QcOptions()) -> DataFrame:
@@ -208,7 +192,7 @@ def retention_per_source(scored: DataFrame, options: QcOptions = QcOptions()) ->
 def _tables(spark, folder):
     from locusqc.sources.tables import TableFolder
 
-    t = TableFolder(spark, folder, spread_small=True)
+    t = TableFolder(spark, folder)
     return t.associations(), t.term_scores()
 
 
@@ -239,12 +223,13 @@ def qc_filter_rows(spark, folder: str) -> DataFrame:
 
 def qc_retained_keys(spark, folder: str) -> DataFrame:
     """Key, p-value and cluster of every row the QC keeps."""
-    return retained_keys(association_qc(spark, folder))
+    # The rest of a row doesn't decide which p-value and cluster are kept, so it isn't shuffled.
+    return one_per_group(retained_keys(qc_filter_rows(spark, folder)), keys=("ck",))
 
 
 def retained_count(spark, folder: str) -> DataFrame:
     """``retained_rows``: how many rows the QC keeps."""
-    return row_count(association_qc(spark, folder), "retained_rows")
+    return qc_filter_rows(spark, folder).agg(F.count_distinct("ck").alias("retained_rows"))
 
 
 def scored_associations(spark, folder: str) -> DataFrame:

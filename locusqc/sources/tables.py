@@ -26,48 +26,15 @@ def _bind(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# A scan with at most this many partitions reads at most this many file splits
-# (each at most spark.sql.files.maxPartitionBytes, 128 MB by default).
-SMALL_SCAN_PARTITIONS = 4
-# Session setting that turns the spreading off ("false").
-SPREAD_SETTING = "locusqc.spreadSmallScans"
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a small scan over the cluster's cores; leave any larger scan alone.
-
-    A small file written as one row group is read by a single task however many
-    splits it has, so all work before the first shuffle would run on one core.
-    Use it on a plain file scan followed by costly per-row work (scoring, line
-    parsing); cheap queries gain nothing from the extra shuffle. Counting the
-    partitions plans the DataFrame, so on an input that already holds a shuffle
-    adaptive execution would run that shuffle; ``TableFolder`` therefore applies
-    it to its scans only.
-    When the scan has at most ``SMALL_SCAN_PARTITIONS`` partitions (a bounded
-    amount of data) and fewer than the default parallelism, a round-robin
-    repartition spreads it. A scan of many files or row groups never triggers it.
-    """
-    if df.isStreaming or df.sparkSession.conf.get(SPREAD_SETTING, "true").lower() == "false":
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    if partitions <= SMALL_SCAN_PARTITIONS and partitions < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 class TableFolder:
     """A folder holding ``<name>.parquet`` tables.
 
     Each accessor returns a lazy DataFrame bound to the table's fixed schema.
-    ``spread_small=True`` applies ``spread_small_scan`` to the fact tables, for
-    jobs that do costly per-row work on them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spread_small: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.spread_small = spread_small
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
@@ -75,17 +42,26 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def _spread(self, df: DataFrame) -> DataFrame:
-        return spread_small_scan(df) if self.spread_small else df
-
     def associations(self) -> DataFrame:
         """Typed association rows, 44 columns in file order."""
-        return self._spread(_bind(self.read("associations"), ASSOCIATION_SCHEMA))
+        return _bind(self.read("associations"), ASSOCIATION_SCHEMA)
 
     def association_lines(self) -> DataFrame:
         """Raw delivered lines: file_name, line_no, delivered_at, line."""
-        return self._spread(_bind(self.read("association_lines"), LINES_SCHEMA))
+        return _bind(self.read("association_lines"), LINES_SCHEMA)
 
     def term_scores(self) -> DataFrame:
         """The consequence-term dictionary: line_no, uri, term, score."""
         return _bind(self.read("term_scores"), TERM_SCORES_SCHEMA)
+
+    def curated_versions(self) -> DataFrame:
+        """The log of curated table versions: version_id, parent_id, kind, created_at."""
+        return self.read("curated_versions").distinct()
+
+    def curated_rows(self) -> DataFrame:
+        """Every row of every version of the curated table, copies left out."""
+        return self.read("curated_rows").dropDuplicates(["version_id", "ck"])
+
+    def curated_deliveries(self) -> DataFrame:
+        """The delivered files that each version took in: version_id, file_name."""
+        return self.read("curated_deliveries").distinct()

@@ -53,20 +53,22 @@ def read_tsv_folder(spark: SparkSession, path: str, schema: T.StructType = ASSOC
 def read_association_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed association rows from delivered TSV files (a file, folder or glob).
 
-    Files are read as text lines and parsed by the strict line rules. Text files
-    carry no line numbers, so the header is recognised by its content: a line that
-    is exactly the header is dropped, and a file delivered without a header keeps
-    its first data line.
+    Lines are parsed by the strict rules. The first line of each file is its header
+    slot and is never data, as in the delivered-lines table.
     """
-    from locusqc.sources.lines import header_matches
-
-    lines = spark.read.text(path).select(
+    # One column and no quoting: each line is a value as it stands. A line that does hold the
+    # separator is kept whole as a corrupt record.
+    lines = (
+        spark.read.schema("value string, whole string")
+        .options(sep="\u0001", quote="", header="true", columnNameOfCorruptRecord="whole")
+        .csv(path)
+    )
+    lines = lines.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(2).alias("line_no"),
         F.lit(None).cast("timestamp").alias("delivered_at"),
-        F.col("value").alias("line"),
+        F.coalesce("whole", "value").alias("line"),
     )
-    lines = lines.where(~header_matches(F.col("line")))
     return parse_association_lines(lines, dedupe=False)
 
 

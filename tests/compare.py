@@ -16,6 +16,7 @@ import duckdb
 # Spark type names and the DuckDB types that hold the same values.
 SAME_TYPES = {
     "string": "VARCHAR",
+    "array<string>": "VARCHAR[]",
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE",
@@ -25,7 +26,10 @@ SAME_TYPES = {
 }
 
 
-def duck(folder: str, sql: str, names=("associations", "association_lines", "term_scores")):
+TABLES = ("associations", "association_lines", "term_scores", "curated_versions", "curated_rows", "curated_deliveries")
+
+
+def duck(folder: str, sql: str, names=TABLES):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in names:
@@ -51,8 +55,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, int):
-        return v
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     return v
 
 

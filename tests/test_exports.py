@@ -12,6 +12,7 @@ from locusqc.operators.scoring import score_associations
 from locusqc.schema import SCORED_COLUMNS
 from locusqc.sources.lines import parse_association_lines
 from locusqc.sources.tables import TableFolder
+from locusqc.sources.tsv import read_tsv_folder
 from tests.compare import rows_of
 from tests.conftest import tables
 
@@ -30,7 +31,9 @@ def test_write_tsv_job_returns_the_table(spark):
 def test_source_extract_holds_the_scored_catalogue_rows(spark):
     folder = tables("sf0.01")
     t = TableFolder(spark, folder)
-    back = exports.source_extract(spark, folder)
+    (summary,) = exports.source_extract(spark, folder).collect()
+    back = read_tsv_folder(spark, summary["output_path"], exports.scored_schema())
+    assert back.count() == summary["n_rows"] > 0
     expected = score_associations(t.associations(), t.term_scores()).where(F.col("gwas_source") == "GWAS Catalog")
     assert back.columns == list(SCORED_COLUMNS)
     assert Counter(rows_of(back)) == Counter(rows_of(_blank_to_null(expected.select(*SCORED_COLUMNS))))
@@ -42,3 +45,4 @@ def test_files_to_folder_counts_the_qc_result(spark):
     summary = exports.qc_files_to_folder(spark, folder).collect()
     expected = qc_pipeline(parse_association_lines(t.association_lines()), t.term_scores()).count()
     assert len(summary) == 1 and summary[0]["retained_rows"] == expected > 0
+    assert read_tsv_folder(spark, summary[0]["output_path"], exports.scored_schema()).count() == expected

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from locusqc.plans import associations as a
+from locusqc.plans import curated as c
 from locusqc.plans import deliveries as d
 from locusqc.plans import dictionary as t
 from locusqc.plans import qc
@@ -67,6 +68,10 @@ QUERIES = {
     "gene_disease_best_pvalue": a.gene_disease_best_pvalue,
     "source_chromosome_counts": a.source_chromosome_counts,
     "chromosome_name_audit": a.chromosome_name_audit,
+    "identifier_conflicts": a.identifier_conflicts,
+    "qc_diff": c.qc_diff,
+    "curated_table_versions": c.curated_table_versions,
+    "delivery_merge_audit": c.delivery_merge_audit,
     "hourly_delivery_counts": s.hourly_delivery_counts,
     "streaming_source_counts": s.streaming_source_counts,
 }

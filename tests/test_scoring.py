@@ -6,7 +6,8 @@ import math
 
 import pytest
 
-from locusqc.operators.scoring import MAX_BROADCAST_TERMS, score_associations
+from locusqc.operators.terms import term_score_map
+from locusqc.operators.scoring import score_associations
 from tests.rows import association, associations_df, terms_df
 
 CONSEQUENCE_CASES = [
@@ -32,10 +33,14 @@ CONSEQUENCE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("max_broadcast_terms", [MAX_BROADCAST_TERMS, 0])
-def test_consequence_score_and_term(spark, max_broadcast_terms):
+def test_too_large_a_dictionary_is_an_error(spark):
+    with pytest.raises(Exception, match="more than 2 terms"):
+        term_score_map(terms_df(spark), most=2).collect()
+
+
+def test_consequence_score_and_term(spark):
     rows = [association(vep_terms=v, cluster_id=i) for i, (v, _, _) in enumerate(CONSEQUENCE_CASES)]
-    scored = score_associations(associations_df(spark, rows), terms_df(spark), max_broadcast_terms=max_broadcast_terms)
+    scored = score_associations(associations_df(spark, rows), terms_df(spark))
     got = {r["cluster_id"]: (r["vep_max_score"], r["vep_max_score_term"]) for r in scored.collect()}
     for i, (v, score, term) in enumerate(CONSEQUENCE_CASES):
         assert got[i][0] == pytest.approx(score), v
@@ -126,14 +131,3 @@ def test_scored_columns_are_never_null(spark):
     r = score_associations(associations_df(spark, rows), terms_df(spark)).collect()[0]
     for c in ("ck", "vep_max_score", "vep_max_score_term", "nearest_score", "fg_score", "fg_score_term", "snp_gene_dist"):
         assert r[c] is not None, c
-
-
-def test_join_path_equals_map_path_on_sample_tables(spark):
-    from locusqc.sources.tables import TableFolder
-    from tests.conftest import tables
-
-    t = TableFolder(spark, tables("odd"))
-    cols = ["ld_snp_rsID", "vep_terms", "cluster_id", "gwas_pvalue", "vep_max_score", "vep_max_score_term"]
-    by_map = score_associations(t.associations(), t.term_scores()).select(*cols)
-    by_join = score_associations(t.associations(), t.term_scores(), max_broadcast_terms=0).select(*cols)
-    assert by_map.exceptAll(by_join).count() == 0 and by_join.exceptAll(by_map).count() == 0
