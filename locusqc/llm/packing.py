@@ -7,17 +7,20 @@ least room that still holds the piece. A segment tree over the remaining room fi
 
 from __future__ import annotations
 
+import string
+import struct
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Tokens of a window.
 WINDOW = 4096
 #: Words whose token ids a task remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 
 
 def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 2) -> DataFrame:
@@ -96,28 +99,55 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
     return places
 
 
+class WordIds(dict):
+    """The token ids of words, as little-endian 32-bit numbers, worked out when first asked for.
+
+    Where the tokenizer takes letters and the punctuation after them apart and ignores case, as it's
+    asked here, a word is looked up by its letters, so that "The", "the" and "the," are tokenised once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer = tokenizer
+        self.plain = self.encoded("Word,!?") == self.encoded("word") + self.encoded(",!?")
+        # Whether lower-case letters reach the model as they are.
+        self.direct = all(self.encoded(w) == self.modelled(w) for w in ("a", "word", "unbelievableness", "qzxj"))
+
+    def encoded(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def modelled(self, word: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if self.plain and letters.lower().isalpha() and "'" not in word and not (len(letters) == len(word) and (not word.isascii() or word.islower())):
+            ids = self[letters.lower() if letters.isascii() else letters] + self[word[len(letters) :]]
+        elif self.direct and word.isascii() and word.isalpha() and word.islower():
+            ids = self.modelled(word)
+        else:
+            ids = self.encoded(word)
+        self[word] = ids
+        return ids
+
+
 def _pieces(path: str, window: int, end_id: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_file(path)
-        known: dict[str, bytes] = {"": b""}
+        known = WordIds(tokenizer)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             out: list[tuple[int | None, int, int, int, int]] = []
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                texts = [(text or "").replace("\n", " ").split(" ") for text in part.column(1).to_pylist()]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if len(known) > REMEMBERED:
-                    known = {"": b""}
-                new = list(set().union(*texts).difference(known))
-                for word, ids in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = b"".join([i.to_bytes(4, "little") for i in ids.ids])
-                for doc_id, words in zip(part.column(0).to_pylist(), texts, strict=True):
-                    ids = b"".join(map(known.__getitem__, words)) + end
-                    for at in range(0, len(ids), 4 * window):
-                        piece = ids[at : at + 4 * window]
-                        out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                    known = WordIds(tokenizer)
+                words = (text.as_py() or "").replace("\n", " ").split(" ")
+                ids = b"".join(map(known.__getitem__, words)) + end
+                for at in range(0, len(ids), 4 * window):
+                    piece = ids[at : at + 4 * window]
+                    out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, pa.int64()) for x in (list(zip(*out, strict=True)) or [()] * 5)],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
