@@ -167,7 +167,7 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int =
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = F.pmod(F.hash("doc_id"), "blocks")
     compared = (
-        docs.join(clusters, "doc_id")
+        docs.join(clusters.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "text", "cluster", "blocks")
         .mapInArrow(_sets(n), "doc_id long, cluster long, blocks int, grams binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
