@@ -71,12 +71,15 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     rows = labelled.where("text is not null and lang is not null")
     share = sample / max(1, rows.count())
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    found = chosen.select("lang", "text").mapInArrow(_feature_rows, "lang string, slots binary").toArrow()
+    found = chosen.select("lang", "text").mapInArrow(_feature_rows, "lang string, slots binary, shares binary").toArrow()
     names = found["lang"].to_pylist()
     languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((SLOTS, 1), np.float32), np.zeros(1, np.float32))
-    x = np.frombuffer(b"".join(found["slots"].to_pylist()), np.float16).reshape(-1, SLOTS).astype(np.float32)
+    x = np.zeros((len(names), SLOTS), np.float32)
+    for row, slots, shares in zip(x, found["slots"], found["shares"], strict=True):
+        row[np.frombuffer(slots.as_buffer(), np.uint16)] = np.frombuffer(shares.as_buffer(), np.float16)
+    del found
     codes = codewords(len(languages))
     label = np.array([languages.index(name) for name in names])
     y = codes[label].astype(np.float32)
@@ -94,10 +97,16 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots that each text fills, and their shares; most slots of a text are empty."""
     for batch in batches:
         for first, end, data, offsets in slices(batch.column(1), 1 << 20):
             rows = features(data, offsets).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "slots"])
+            filled = [np.flatnonzero(row).astype(np.uint16) for row in rows]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0)[first:end],
+                pa.array([slots.tobytes() for slots in filled], pa.binary()),
+                pa.array([row[slots].tobytes() for row, slots in zip(rows, filled, strict=True)], pa.binary()),
+            ], ["lang", "slots", "shares"])
 
 
 def language_column(model: LanguageModel, spark: SparkSession, text: str = "text") -> Column:
