@@ -6,13 +6,10 @@
                           optionally after scoring and the QC filter (the QC job
                           run continuously); it needs no state store
 
-Stored copies of a line count once. The counting jobs remove them with Spark's
-streaming deduplication on (file name, line number), whose state lives in the
-checkpoint. No watermark is set: lines are counted however late they arrive, at
-the price of keeping every seen key in the state store (use the RocksDB state
-store provider for large volumes, or set ``dedupe_horizon`` to bound the state
-when lines later than the horizon may be dropped). ``LatestPerKey`` needs no deduplication, as a
-copy can never change a maximum.
+Stored copies of a line count once. The counting jobs remember which line numbers of a
+file they have counted as bitmaps, which take a bit for each line and merge in any order,
+so no state store is needed and lines count however late they arrive. ``LatestPerKey``
+needs no such memory, as a copy can never change a maximum.
 
 Each job processes what the source holds when ``run`` is called and stops; the
 next ``run`` with the same work folder continues from the checkpoint, so a job
@@ -57,17 +54,13 @@ class _Job:
     data, not to the number of batches a long-running job has written.
     """
 
-    PARTIAL: T.StructType
-
     def __init__(
         self,
         spark: SparkSession,
         source_path: str,
         work_folder: str,
-        max_files_per_trigger: int | None,
-        dedupe_horizon: str | None = None,
+        max_files_per_trigger: int | None = None,
     ):
-        self.dedupe_horizon = dedupe_horizon
         self.spark = spark
         self.source_path = source_path
         self.work_folder = work_folder
@@ -77,25 +70,11 @@ class _Job:
         self.snapshots = Snapshots(spark, os.path.join(work_folder, "snapshots"), self.partial_schema())
 
     def partial_schema(self) -> T.StructType:
-        return self.PARTIAL
+        raise NotImplementedError
 
     def lines(self) -> DataFrame:
         return line_stream(self.spark, self.source_path, self.max_files_per_trigger)
 
-    def new_lines(self, lines: DataFrame) -> DataFrame:
-        """Lines not seen before: stored copies of a (file, line number) count once.
-
-        Without ``dedupe_horizon`` every seen key stays in the state store, and a
-        line is counted however late it arrives. With a horizon such as
-        ``'7 days'``, keys leave the state once arrivals have moved that far past
-        them, which bounds the state; a line arriving later than the horizon is
-        then dropped instead of counted.
-        """
-        if self.dedupe_horizon is None:
-            return lines.dropDuplicates(["file_name", "line_no"])
-        watermarked = lines.withWatermark("delivered_at", self.dedupe_horizon)
-        return watermarked.dropDuplicatesWithinWatermark(["file_name", "line_no"])
-
     def prepare(self) -> None:
         self.sink.prepare()
         self.snapshots.prepare()
@@ -117,68 +96,69 @@ class _Job:
         return last
 
 
-class HourlyDeliveryCounts(_Job):
-    """``window_start, n_lines, n_files`` per UTC hour of ``delivered_at``.
+class _LineCounts(_Job):
+    """Counts distinct lines (file name and line number) per group.
 
-    Each batch stores its new (hour, file, line count) partials; the result sums
-    lines and counts distinct files per hour over all partials.
+    Each batch stores one bitmap of line numbers for each group, file and bucket of
+    32,768 numbers. A line with copies in several batches sets the same bit in each.
     """
 
-    PARTIAL = T.StructType([
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("n_lines", T.LongType()),
-    ])
+    GROUP: T.StructField
 
-    def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None, dedupe_horizon=None):
-        super().__init__(spark, source_path, work_folder, max_files_per_trigger, dedupe_horizon)
+    def partial_schema(self) -> T.StructType:
+        return T.StructType([
+            self.GROUP,
+            T.StructField("file_name", T.StringType()),
+            T.StructField("bucket", T.LongType()),
+            T.StructField("line_bits", T.BinaryType()),
+        ])
+
+    def grouped(self, lines: DataFrame) -> DataFrame:
+        """The lines to count: the group's column, file_name and line_no."""
+        raise NotImplementedError
 
     def run(self) -> None:
         self.prepare()
-        stored = self.lines().select("file_name", "line_no", "delivered_at")
-        new_lines = self.new_lines(stored)
-        keyed = new_lines.select(hour_start(F.col("delivered_at")).alias("window_start"), "file_name")
+        number = F.coalesce(F.col("line_no"), F.lit(-1))  # lines without a number count as one line
 
-        def per_batch(batch: DataFrame, batch_id: int) -> None:
-            self.sink.write(self.combine(batch.withColumn("n_lines", F.lit(1).cast("long"))), batch_id)
+        def per_batch(lines: DataFrame, batch_id: int) -> None:
+            keyed = self.grouped(lines).withColumn("bucket", F.bitmap_bucket_number(number))
+            bits = F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("line_bits")
+            self.sink.write(keyed.groupBy(self.GROUP.name, "file_name", "bucket").agg(bits), batch_id)
 
-        run_available(keyed, per_batch, self.checkpoint)
+        run_available(self.lines(), per_batch, self.checkpoint)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "file_name").agg(F.sum("n_lines").cast("long").alias("n_lines"))
+        return rows.groupBy(self.GROUP.name, "file_name", "bucket").agg(F.bitmap_or_agg("line_bits").alias("line_bits"))
+
+
+class HourlyDeliveryCounts(_LineCounts):
+    """``window_start, n_lines, n_files`` per UTC hour of ``delivered_at``."""
+
+    GROUP = T.StructField("window_start", T.TimestampType())
+
+    def grouped(self, lines: DataFrame) -> DataFrame:
+        return lines.select(hour_start(F.col("delivered_at")).alias("window_start"), "file_name", "line_no")
 
     def result(self) -> DataFrame:
         return self.combined().groupBy("window_start").agg(
-            F.sum("n_lines").cast("long").alias("n_lines"),
+            F.sum(F.bitmap_count("line_bits")).cast("long").alias("n_lines"),
             F.count_distinct("file_name").alias("n_files"),
         )
 
 
-class SourceCounts(_Job):
+class SourceCounts(_LineCounts):
     """``gwas_source, n_rows``: rows (valid data lines) per study source, as lines arrive."""
 
-    PARTIAL = T.StructType([T.StructField("gwas_source", T.StringType()), T.StructField("n_rows", T.LongType())])
-
-    def __init__(self, spark, source_path, work_folder, max_files_per_trigger=None, dedupe_horizon=None):
-        super().__init__(spark, source_path, work_folder, max_files_per_trigger, dedupe_horizon)
+    GROUP = T.StructField("gwas_source", T.StringType())
 
-    def run(self) -> None:
-        self.prepare()
-        new_lines = self.new_lines(self.lines())
-        rows = classify_lines(new_lines).where(~F.col("is_header_slot") & ~F.col("is_empty") & F.col("is_valid"))
+    def grouped(self, lines: DataFrame) -> DataFrame:
+        rows = classify_lines(lines).where(~F.col("is_header_slot") & ~F.col("is_empty") & F.col("is_valid"))
         field = F.split(F.col("line"), "\t", -1)[_SOURCE_FIELD - 1]
-        sources = rows.select(F.when(field != F.lit(""), field).alias("gwas_source"))
-
-        def per_batch(batch: DataFrame, batch_id: int) -> None:
-            self.sink.write(self.combine(batch.withColumn("n_rows", F.lit(1).cast("long"))), batch_id)
-
-        run_available(sources, per_batch, self.checkpoint)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("gwas_source").agg(F.sum("n_rows").cast("long").alias("n_rows"))
+        return rows.select(F.when(field != F.lit(""), field).alias("gwas_source"), "file_name", "line_no")
 
     def result(self) -> DataFrame:
-        return self.combined()
+        return self.combined().groupBy("gwas_source").agg(F.sum(F.bitmap_count("line_bits")).cast("long").alias("n_rows"))
 
 
 class LatestPerKey(_Job):

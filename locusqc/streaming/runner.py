@@ -53,28 +53,30 @@ class Snapshots:
     A snapshot up to batch n holds the combination of batches 0 to n, so reading
     the newest snapshot and only the batches after it gives the same result as
     reading every batch. Older snapshots and batch folders are left in place.
+    A snapshot counts once it is listed in ``<root>-complete``, which is written after it,
+    so one that was cut short is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root
+        self.complete = f"{root}-complete"
         self.schema = schema
 
     def prepare(self) -> None:
-        """Create the root with an empty snapshot up to batch -1."""
-        marker = os.path.join(self.root, "upto=-1")
-        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(marker)
+        """Create an empty snapshot up to batch -1."""
+        self.write(self.spark.createDataFrame([], self.schema), -1)
 
     def latest(self) -> int:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField("upto", T.LongType())])
-        found = self.spark.read.schema(schema).parquet(self.root).agg(F.max("upto")).first()[0]
-        return -1 if found is None else int(found)
+        return self.spark.read.schema("upto long").parquet(self.complete).agg(F.max("upto")).first()[0]
 
     def read(self, upto: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"upto={upto}"))
 
     def write(self, combined: DataFrame, upto: int) -> None:
         combined.write.mode("overwrite").parquet(os.path.join(self.root, f"upto={upto}"))
+        done = self.spark.range(upto, upto + 1, 1, 1).toDF("upto")
+        done.write.mode("overwrite").parquet(os.path.join(self.complete, f"snapshot={upto}"))
 
 
 def run_available(

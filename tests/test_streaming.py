@@ -111,12 +111,16 @@ def test_streaming_qc_matches_the_batch_qc(spark, delivery_dirs):
     assert sorted(rows_of(job.result().select(*key))) == sorted(rows_of(batch.select(*key)))
 
 
-def test_dedupe_horizon_bounds_state_and_keeps_timely_lines(spark, delivery_dirs):
-    folder = tables("sf0.01")
+def test_a_snapshot_cut_short_is_not_used(spark, delivery_dirs):
+    folder = tables("sf0.001")
     source, staging, work = delivery_dirs
-    chunks = _deliveries(folder, source)
+    chunks = _deliveries(folder, source, parts=2)
     _deliver(chunks, 0, len(chunks), staging)
-    # A horizon longer than the whole delivery period keeps every line.
-    job = SourceCounts(spark, source, work, max_files_per_trigger=2, dedupe_horizon="3650 days")
+    job = SourceCounts(spark, source, work, max_files_per_trigger=1)
     job.run()
+    # What is left when a job ends while it writes a snapshot: some rows, not listed as complete.
+    job.combined().limit(1).write.parquet(os.path.join(work, "snapshots", "upto=1"))
+    assert job.snapshots.latest() == -1
+    assert_same(job.result(), folder, oracle_queries()["streaming_source_counts"])
+    assert job.compact() == 1 and job.snapshots.latest() == 1
     assert_same(job.result(), folder, oracle_queries()["streaming_source_counts"])
