@@ -11,8 +11,8 @@ file they have counted as bitmaps, which take a bit for each line and merge in a
 so no state store is needed and lines count however late they arrive. ``LatestPerKey``
 needs no such memory, as a copy can never change a maximum.
 
-Each job processes what the source holds when ``run`` is called and stops; the
-next ``run`` with the same work folder continues from the checkpoint, so a job
+``run`` processes what the source holds and stops; ``start`` with an interval keeps a job
+running. The next run with the same work folder continues from the checkpoint, so a job
 can be stopped and restarted without counting anything twice.
 """
 
@@ -23,6 +23,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from locusqc.functions import association_key
 from locusqc.operators.dedup import one_per_group
@@ -32,7 +33,7 @@ from locusqc.schema import ASSOCIATION_COLUMNS, SCORED_COLUMNS
 from locusqc.sources.lines import classify_lines, parse_association_lines
 from locusqc.sources.tables import TableFolder
 from locusqc.storage import new_folder_path
-from locusqc.streaming.runner import BatchFolders, Snapshots, run_available
+from locusqc.streaming.runner import BatchFolders, Snapshots, start_stream
 from locusqc.streaming.sources import line_stream
 
 _HOUR_MICROS = 3_600_000_000
@@ -75,6 +76,14 @@ class _Job:
     def lines(self) -> DataFrame:
         return line_stream(self.spark, self.source_path, self.max_files_per_trigger)
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start the job; with ``every`` (such as '1 minute') it keeps running until the returned query is stopped."""
+        raise NotImplementedError
+
+    def run(self) -> None:
+        """Process what the source holds now, then stop."""
+        self.start().awaitTermination()
+
     def prepare(self) -> None:
         self.sink.prepare()
         self.snapshots.prepare()
@@ -117,7 +126,7 @@ class _LineCounts(_Job):
         """The lines to count: the group's column, file_name and line_no."""
         raise NotImplementedError
 
-    def run(self) -> None:
+    def start(self, every: str | None = None) -> StreamingQuery:
         self.prepare()
         number = F.coalesce(F.col("line_no"), F.lit(-1))  # lines without a number count as one line
 
@@ -126,7 +135,7 @@ class _LineCounts(_Job):
             bits = F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("line_bits")
             self.sink.write(keyed.groupBy(self.GROUP.name, "file_name", "bucket").agg(bits), batch_id)
 
-        run_available(self.lines(), per_batch, self.checkpoint)
+        return start_stream(self.lines(), per_batch, self.checkpoint, every)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.GROUP.name, "file_name", "bucket").agg(F.bitmap_or_agg("line_bits").alias("line_bits"))
@@ -195,14 +204,14 @@ class LatestPerKey(_Job):
     def _best(self, df: DataFrame) -> DataFrame:
         return one_per_group(df.select(*self.columns), keys=("ck",))
 
-    def run(self) -> None:
+    def start(self, every: str | None = None) -> StreamingQuery:
         self.prepare()
 
         def per_batch(lines: DataFrame, batch_id: int) -> None:
             # Each micro-batch of lines (a plain file scan) goes through the batch code path.
             self.sink.write(self._best(self._rows(lines)), batch_id)
 
-        run_available(self.lines(), per_batch, self.checkpoint)
+        return start_stream(self.lines(), per_batch, self.checkpoint, every)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._best(rows)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 
 class BatchFolders:
@@ -79,26 +80,12 @@ class Snapshots:
         done.write.mode("overwrite").parquet(os.path.join(self.complete, f"snapshot={upto}"))
 
 
-def run_available(
-    stream: DataFrame,
-    per_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    output_mode: str = "append",
-    name: str | None = None,
-) -> None:
-    """Process everything the source holds now, then stop.
+def start_stream(
+    stream: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Start processing the source: what it holds now, or what arrives at each interval ``every`` until stopped.
 
     Restarting with the same ``checkpoint`` continues after the last committed batch.
     """
-    writer = (
-        stream.writeStream.foreachBatch(per_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

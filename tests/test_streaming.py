@@ -124,3 +124,18 @@ def test_a_snapshot_cut_short_is_not_used(spark, delivery_dirs):
     assert_same(job.result(), folder, oracle_queries()["streaming_source_counts"])
     assert job.compact() == 1 and job.snapshots.latest() == 1
     assert_same(job.result(), folder, oracle_queries()["streaming_source_counts"])
+
+
+def test_a_running_job_can_be_stopped_and_restarted(spark, delivery_dirs):
+    folder = tables("sf0.001")
+    source, staging, work = delivery_dirs
+    chunks = _deliveries(folder, source, parts=4)
+    for start in (0, 2):
+        _deliver(chunks, start, start + 1, staging)
+        job = HourlyDeliveryCounts(spark, source, work, max_files_per_trigger=1)
+        query = job.start(every="1 second")
+        _deliver(chunks, start + 1, start + 2, staging)  # arrives while the job runs
+        query.processAllAvailable()
+        assert query.isActive
+        query.stop()
+    assert_same(job.result(), folder, oracle_queries()["hourly_delivery_counts"])
