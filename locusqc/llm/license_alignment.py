@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, co
     everywhere = Counter(w for _, words in known for w in set(words))
     telling: dict[str, set[str]] = {}
     for name, words in known:
-        spare = int(len(words) * (1 - coverage)) + 1
+        spare = len(words) - ceil(coverage * len(words) - 1e-9) + 1
         rare = sorted(words, key=lambda w: (len(w) < 5, everywhere[w], -len(w), w))
         telling[name] = set(rare[:spare])
 
