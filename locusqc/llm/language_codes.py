@@ -23,6 +23,8 @@ SLOTS = 4096
 SAMPLE = 4_000
 #: A best score that leads the next by less is ambiguous.
 LEAD = 0.2
+#: Different n-grams that a text needs before it can be told to be in no known language.
+ENOUGH = 100
 
 _LETTERS = np.full(256, 32, np.uint8)
 for _b in range(256):
@@ -110,25 +112,27 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def language_column(model: LanguageModel, spark: SparkSession, text: str = "text") -> Column:
-    """The language found in a text column: a struct of language, score (0 to 1) and ambiguous.
+    """The language found in a text column: a struct of language, score (0 to 1), ambiguous and known.
 
     A null text, or one without a letter, is `und` with score 0, and so is every text when nothing
-    was learned.
+    was learned. These texts are not ``known``, nor are those far from every learned language; but
+    a text with letters is when nothing was learned, or when it is too short to tell.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("language string, score double, ambiguous boolean")
+    @F.arrow_udf("language string, score double, ambiguous boolean, known boolean")
     def found(texts: pa.Array) -> pa.Array:
         model = shared.value
         names = np.array([*model.languages, "und"], object)
         out = []
         for first, end, data, offsets in slices(texts, 1 << 20):
             letters = np.array([has_letter(t) for t in texts[first:end]])
-            best, score, lead = decode(features(data, offsets), model)
+            best, score, lead, far = decode(features(data, offsets), model)
             best = np.where(letters, best, -1)
             out.append(pa.StructArray.from_arrays([
                 pa.array(names[best], pa.string()), pa.array(np.where(best < 0, 0.0, score)), pa.array((best < 0) | (lead < LEAD)),
-            ], ["language", "score", "ambiguous"]))
+                pa.array(letters & ~far),
+            ], ["language", "score", "ambiguous", "known"]))
         return pa.concat_arrays(out)
 
     return found(text)
@@ -140,20 +144,30 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row of ``docs`` gives one row, repeated ids and rows without an id too; other columns are
     ignored.
     """
-    return docs.select("doc_id", language_column(model, docs.sparkSession).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", language_column(model, docs.sparkSession).alias("found")).select(
+        "doc_id", "found.language", "found.score", "found.ambiguous"
+    )
 
 
-def decode(x: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best language of each row, its score, and its lead over the next. Loss-weighted decoding."""
+def decode(x: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best language of each row, its score, its lead over the next, and whether it is far from all. Loss-weighted decoding.
+
+    A bit that nothing is known of loses log 2. A text in equal parts of two languages loses that
+    where their codewords differ; one that loses clearly more is far from every language. Fewer
+    than three languages have too few bits to tell.
+    """
     if not model.languages:
-        return np.full(len(x), -1), np.zeros(len(x)), np.zeros(len(x))
+        return np.full(len(x), -1), np.zeros(len(x)), np.zeros(len(x)), np.zeros(len(x), bool)
     margins = np.clip(x @ model.weights + model.bias, -30, 30)
     loss = np.log1p(np.exp(-margins[:, None, :] * model.codes[None])).sum(axis=2)
+    bits = model.codes.shape[1]
+    differ = (bits - (model.codes @ model.codes.T).min()) / 2
+    far = (loss.min(axis=1) > np.log(2) * (differ + bits / 10)) & (np.count_nonzero(x, axis=1) >= ENOUGH) & (len(model.languages) > 2)
     likely = np.exp(loss.min(axis=1, keepdims=True) - loss)
     likely /= likely.sum(axis=1, keepdims=True)
     ranked = np.sort(likely, axis=1)
     lead = ranked[:, -1] - ranked[:, -2] if ranked.shape[1] > 1 else ranked[:, -1]
-    return likely.argmax(axis=1), ranked[:, -1], lead
+    return likely.argmax(axis=1), ranked[:, -1], lead, far
 
 
 def has_letter(text: pa.Scalar) -> bool:
