@@ -65,14 +65,19 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on about ``sample`` rows of ``labelled`` (doc_id, text, lang), chosen evenly by the hash of their ids.
+    """Fit on about ``sample`` rows of ``labelled`` (doc_id, text, lang), chosen by the hash of their ids.
 
-    The sample is the only part of a corpus that the fitting reads in full; rows without a text or
-    a language are ignored.
+    Each language has an equal part in the sample, or all its rows if they are fewer, so a rare
+    language is learned from a table of any size. The sample is the only part of a corpus that the
+    fitting reads in full; rows without a text or a language are ignored.
     """
-    rows = labelled.where("text is not null and lang is not null")
-    share = sample / max(1, rows.count())
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
+    counts = rows.groupBy("lang").count().toArrow()
+    shares = labelled.sparkSession.createDataFrame(
+        sample_shares(dict(zip(counts["lang"].to_pylist(), counts["count"].to_pylist(), strict=True)), sample), "lang string, share double"
+    )
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    chosen = rows.join(F.broadcast(shares), "lang").where(place < F.col("share"))
     found = chosen.select("lang", "text").mapInArrow(_feature_rows, "lang string, slots binary, shares binary").toArrow()
     names = found["lang"].to_pylist()
     languages = sorted(set(names))
@@ -98,6 +103,19 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return LanguageModel(languages, codes, w, b)
 
 
+def sample_shares(counts: dict[str, int], sample: int) -> list[tuple[str, float]]:
+    """The share of each language's rows that gives every language the same number, ``sample`` in all.
+
+    What a language with fewer rows leaves goes to the others.
+    """
+    shares, left = [], float(sample)
+    for i, (lang, count) in enumerate(sorted(counts.items(), key=lambda item: (item[1], item[0]))):
+        taken = min(count, left / (len(counts) - i))
+        left -= taken
+        shares.append((lang, taken / count))
+    return shares
+
+
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The slots that each text fills, and their shares; most slots of a text are empty."""
     for batch in batches:
