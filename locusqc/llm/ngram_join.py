@@ -1,10 +1,12 @@
 """Group near-duplicate documents by the Jaccard similarity of their word n-grams, with prefix trees.
 
 Documents that can be similar enough are brought together first, without loss: two
-sets that differ in at most d n-grams agree in one of d + 2 parts that all n-grams are
-dealt to by their hash (or both have two empty parts), so each document is known by a
-hash of each part. The parts depend on the size class, and similar documents are in the
-same class or neighbouring ones. Equal sets count once.
+sets that differ in at most d n-grams agree in at least k of d + k parts that all n-grams
+are dealt to by their hash. Each document is known by a hash of each part but its k - 1
+smallest: the largest part that two sets agree in is never among those, and small parts
+would bring together texts that share a phrase or nothing. The parts depend on the size
+class, and similar documents are in the same class or neighbouring ones. Equal sets count
+once.
 
 Sets that share a part form a cluster. In a cluster the n-grams are ordered by how many
 sets hold them, and the sets are stored in a prefix tree in that order. Each new set
@@ -70,17 +72,20 @@ def part_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     of_set, found = [], []
     for level in (own, own - 1):
         d = np.where((level >= 0) & (sizes > 0), differ[np.maximum(level, 0)], 0)
-        parts = np.where(d > 0, d + 2, 0)  # sets that may not differ are equal: they need no parts
+        spare = d // 4 + 1
+        parts = np.where(d > 0, d + spare + 1, 0)  # sets that may not differ are equal: they need no parts
         first = np.cumsum(parts) - parts
         several = np.repeat(parts, sizes) > 0
         part = np.repeat(first, sizes)[several] + (grams[several] % np.repeat(parts, sizes)[several].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(parts.sum(), np.uint64)
         np.add.at(sums, part, spread[several])
-        held = np.bincount(part, minlength=len(sums)) > 0
+        held = np.bincount(part, minlength=len(sums))
         owner = np.repeat(np.arange(len(sets)), parts)
         place = np.arange(len(sums)) - np.repeat(first, parts)
-        empty = np.bincount(owner[~held], minlength=len(sets))
-        use = held | (empty[owner] > 1)
+        # The order of equal parts must be the same in all sets.
+        order = np.lexsort((place, sums, held, owner))
+        use = np.zeros(len(sums), bool)
+        use[order] = place >= spare[owner]
         salt = mixed((np.maximum(level, 0)[owner] * (1 << 32) + place).astype(np.uint64) + np.uint64(1))
         of_set.append(owner[use])
         found.append(mixed(sums[use] ^ salt[use]))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from locusqc.llm.components import connected_components
+from locusqc.llm import ngram_join
 from locusqc.llm.ngram_join import join_sets, similar_groups
 from tests.llm.corpora import corpus, frame
 
@@ -67,3 +68,12 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(5, 40)] + [(90, 80), (80, 90), (3, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {**{i: 5 for i in range(5, 41)}, 80: 80, 90: 80}
+
+
+def test_similar_sets_share_a_part_and_unrelated_ones_do_not():
+    rng = np.random.default_rng(1)
+    for n in range(20, 300):
+        own, other = (np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for _ in range(2))
+        owner, parts = ngram_join.part_hashes([own, own[n // 5 :], other], 80)
+        first, cut, unrelated = (set(parts[owner == i].tolist()) for i in range(3))
+        assert first & cut and not first & unrelated
