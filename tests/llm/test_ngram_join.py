@@ -9,8 +9,7 @@ import numpy as np
 import pytest
 
 from locusqc.llm.components import connected_components
-from locusqc.llm import ngram_join
-from locusqc.llm.ngram_join import join_sets, similar_groups
+from locusqc.llm.ngram_join import join_sets, part_hashes, similar_groups
 from tests.llm.corpora import corpus, frame
 
 
@@ -74,6 +73,6 @@ def test_similar_sets_share_a_part_and_unrelated_ones_do_not():
     rng = np.random.default_rng(1)
     for n in range(20, 300):
         own, other = (np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for _ in range(2))
-        owner, parts = ngram_join.part_hashes([own, own[n // 5 :], other], 80)
+        owner, parts = part_hashes([own, own[n // 5 :], other], 80)
         first, cut, unrelated = (set(parts[owner == i].tolist()) for i in range(3))
         assert first & cut and not first & unrelated
