@@ -19,6 +19,8 @@ from locusqc.llm.text import slices
 
 #: Slots that byte n-grams are hashed to.
 SLOTS = 4096
+#: Texts whose slots are counted at a time; each takes SLOTS numbers.
+TEXTS = 256
 #: Labelled texts that the classifiers are fitted on, about.
 SAMPLE = 4_000
 #: A best score that leads the next by less is ambiguous.
@@ -119,7 +121,7 @@ def sample_shares(counts: dict[str, int], sample: int) -> list[tuple[str, float]
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The slots that each text fills, and their shares; most slots of a text are empty."""
     for batch in batches:
-        for first, end, data, offsets in slices(batch.column(1), 1 << 20):
+        for first, end, data, offsets in slices(batch.column(1), rows=TEXTS):
             rows = features(data, offsets).astype(np.float16)
             filled = [np.flatnonzero(row).astype(np.uint16) for row in rows]
             yield pa.RecordBatch.from_arrays([
@@ -143,7 +145,7 @@ def language_column(model: LanguageModel, spark: SparkSession, text: str = "text
         model = shared.value
         names = np.array([*model.languages, "und"], object)
         out = []
-        for first, end, data, offsets in slices(texts, 1 << 20):
+        for first, end, data, offsets in slices(texts, rows=TEXTS):
             letters = np.array([has_letter(t) for t in texts[first:end]])
             best, score, lead, far = decode(features(data, offsets), model)
             best = np.where(letters, best, -1)

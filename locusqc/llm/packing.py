@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from locusqc.llm.tables import stored
+
 #: Tokens of a window.
 WINDOW = 4096
 #: Words whose token ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
+#: Pieces that a task packs, about.
+SHARD_PIECES = 50_000
 
 
 def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 2) -> DataFrame:
@@ -35,10 +39,14 @@ def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int =
     Null and empty texts are documents of ``end_id`` alone. Repeated rows are packed each for
     itself. An empty table gives an empty result.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _pieces(tokenizer, window, end_id), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+    pieces = stored(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+            _pieces(tokenizer, window, end_id), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+        ),
+        "pieces",
     )
+    # A task's share stays the same however large the table is.
+    shards = pieces.count() // SHARD_PIECES + 1
 
     def pack(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()

@@ -9,7 +9,9 @@ import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, so that a task's memory
 #: doesn't depend on the batch size. A longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Units that are hashed at a time; longer texts are hashed piece by piece.
+PIECE = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -19,8 +21,11 @@ BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np
 _powers: dict[str, np.ndarray] = {}
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) of consecutive rows holding about ``size`` bytes; null is empty."""
+def slices(column: pa.Array, size: int = SLICE_BYTES, rows: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, offsets) of consecutive rows holding about ``size`` bytes; null is empty.
+
+    A slice has ``rows`` rows at most, for work whose memory goes by the number of texts.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -35,7 +40,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
     first = 0
     while first < len(column):
         end = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        end = min(max(end, first + 1), len(column))
+        end = min(max(end, first + 1), first + (rows or len(column)), len(column))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
 
@@ -97,13 +102,40 @@ def rolling_hashes(units: np.ndarray, k: int) -> np.ndarray:
     n = len(units) - k + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    sums = prefix_sums(units)
-    return mixed((sums[k:] - sums[:-k]) * powers(n, inverse=True))
+    if k > PIECE:
+        sums = prefix_sums(units)
+        return mixed((sums[k:] - sums[:-k]) * powers(n, inverse=True))
+    out = np.empty(n, np.uint64)
+    for at in range(0, n, PIECE):
+        sums = prefix_sums(units[at : at + PIECE + k - 1])
+        out[at : at + PIECE] = mixed((sums[k:] - sums[:-k]) * powers(len(sums) - k, inverse=True))
+    return out
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each word's bytes."""
-    return span_hashes(prefix_sums(BYTE_CODES[data]), starts, ends)
+    out = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        base = starts[first]
+        end = int(np.searchsorted(ends, base + PIECE, "right"))
+        if end <= first:  # a word longer than a piece
+            end = first + 1
+            out[first] = _long_hash(data[base : ends[first]])
+        else:
+            sums = prefix_sums(BYTE_CODES[data[base : ends[end - 1]]])
+            out[first:end] = span_hashes(sums, starts[first:end] - base, ends[first:end] - base)
+        first = end
+    return out
+
+
+def _long_hash(data: np.ndarray) -> np.uint64:
+    """The hash that `span_hashes` gives to all of ``data``, worked out piece by piece."""
+    total = 0
+    for at in range(0, len(data), PIECE):
+        codes = BYTE_CODES[data[at : at + PIECE]]
+        total += int((codes * powers(len(codes))).sum(dtype=np.uint64)) * pow(BASE, at, 1 << 64)
+    return mixed(np.array([total & _MASK], np.uint64))[0]
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
