@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from locusqc.llm.components import connected_components
-from locusqc.llm.ngram_join import join_sets, part_hashes, similar_groups
+from locusqc.llm.ngram_join import join_sets, part_hashes, possible_links, similar_groups, sketch
 from tests.llm.corpora import corpus, frame
 
 
@@ -76,3 +76,15 @@ def test_similar_sets_share_a_part_and_unrelated_ones_do_not():
         owner, parts = part_hashes([own, own[n // 5 :], other], 80)
         first, cut, unrelated = (set(parts[owner == i].tolist()) for i in range(3))
         assert first & cut and not first & unrelated
+
+
+def test_sketches_rule_out_texts_that_only_share_a_passage():
+    rng = np.random.default_rng(2)
+    for n in (6, 60, 600, 6000):
+        own, other = (np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for _ in range(2))
+        quote = np.unique(np.append(other[n // 3 :], own[: n // 3]))
+        cut = own[n // 10 :]
+        sets = [own, quote, cut]
+        assert possible_links(np.array([len(s) for s in sets]), [sketch(s) for s in sets], 80) == [(0, 2)]
+    # Of a set that no sketch fits, nothing is ruled out.
+    assert possible_links(np.array([3, 9]), [sketch(own), b""], 80) == [(0, 1)]
