@@ -11,6 +11,8 @@ from locusqc.llm import language_codes
 from locusqc.llm.balanced_shards import balanced_shards
 from locusqc.llm.benchmark_leaks import benchmark_leaks
 from locusqc.llm.block_repeats import remove_repeated_passages
+from locusqc.llm.circulant_minhash import near_duplicates
+from locusqc.llm.importance_sampling import resampled
 from locusqc.llm.license_alignment import license_notices
 from locusqc.llm.ngram_join import similar_groups
 from locusqc.llm.packing import packed
@@ -73,7 +75,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, _digest(places).alias("base_sha256"), places.alias("spans"))
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document is in, named by its smallest id."""
     return similar_groups(table(spark, folder, "documents"))
 
@@ -95,3 +97,14 @@ def string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is strings of 100 bytes that occurred earlier, and a digest of the rest."""
     rest = remove_repeated_strings(table(spark, folder, "documents"))
     return rest.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that is drawn for its likeness to the benchmark texts, and how each document scores."""
+    drawn = resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay when one of each group of near-duplicates is kept."""
+    return near_duplicates(table(spark, folder, "documents"), n=3, percent=85)

@@ -5,17 +5,11 @@ sets that differ in at most d n-grams agree in at least k of d + k parts that al
 are dealt to by their hash. Each document is known by a hash of each part but its k - 1
 smallest: the largest part that two sets agree in is never among those, and small parts
 would bring together texts that share a phrase or nothing. The parts depend on the size
-class, and similar documents are in the same class or neighbouring ones. Equal sets count
-once.
+class, and similar documents are in the same class or neighbouring ones.
 
-Sharing a part isn't enough to be similar: texts that quote the same passage do. So the sets
-that share parts are compared by sketches, which count the n-grams in each slot of a
-hash. Two sets have no more in common than the smaller count of each slot adds up to, so pairs
-that this rules out are left out without loss.
-
-Sets that are left form clusters. In a cluster the n-grams are ordered by how many
-sets hold them, and the sets are stored in a prefix tree in that order. Each new set
-walks the tree: overlap found on a shared path counts for all sets below it, and a
+Sets that meet form clusters (see `set_groups`). In a cluster the n-grams are ordered by
+how many sets hold them, and the sets are stored in a prefix tree in that order. Each new
+set walks the tree: overlap found on a shared path counts for all sets below it, and a
 subtree is left out when even its best case is too little overlap, or when all its sets
 are already in the group of the new one.
 """
@@ -23,38 +17,13 @@ are already in the group of the new one.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from locusqc.llm.components import connected_components
-from locusqc.llm.tables import stored
-from locusqc.llm.text import mixed, rolling_hashes, slices, word_bounds, word_hashes
-
-#: Sets of a cluster that are compared in one task; a larger cluster is compared block by block.
-BLOCK = 4_000
+from pyspark.sql import DataFrame
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-
-
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
-    """The distinct n-gram hashes of each text, in order; a text of fewer words has its whole sequence as one."""
-    data = LOWER[data]
-    starts, ends, firsts = word_bounds(data, offsets)
-    words = word_hashes(data, starts, ends)
-    rolling = rolling_hashes(words, n)
-    bounds = firsts.tolist()
-    out = []
-    for first, end in zip(bounds, bounds[1:], strict=False):
-        if end - first >= n:
-            out.append(np.unique(rolling[first : end - n + 1]))
-        else:
-            out.append(rolling_hashes(words[first:end], end - first) if end > first else words[:0])
-    return out
+from locusqc.llm.set_groups import BLOCK, set_groups
+from locusqc.llm.text import mixed
 
 
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,197 +66,14 @@ def part_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(of_set), np.concatenate(found)
 
 
-def sketch(grams: np.ndarray) -> bytes:
-    """The number of n-grams in each slot, one byte each; slots of half the number are sums of these.
-
-    Empty for a set with more than 255 n-grams in a slot, of which nothing can be ruled out.
-    """
-    slots = 16
-    while slots < 512 and slots * 4 < len(grams) or slots * 64 < len(grams):
-        slots *= 2
-    counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) & (slots - 1), minlength=slots)
-    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
-
-
-def _profiles(n: int, percent: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for first, end, data, offsets in slices(batch.column(1)):
-                sets = shingle_sets(data, offsets, n)
-                new: dict[tuple[int, int], int] = {}
-                one = [int(mixed(s).sum(dtype=np.uint64)) for s in sets]
-                two = [int(mixed(~s).sum(dtype=np.uint64)) for s in sets]
-                for i, both in enumerate(zip(one, two, strict=True)):
-                    new.setdefault(both, i)
-                chosen = np.array(list(new.values()), np.int64)
-                owner, parts = part_hashes([sets[i] for i in chosen], percent)
-                yield pa.RecordBatch.from_arrays([
-                    ids[first:end],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.array(one, np.uint64).view(np.int64)),
-                    pa.array(np.array(two, np.uint64).view(np.int64)),
-                    _lists(chosen[owner], parts.view(np.int64), len(sets)),
-                    pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
-                ], ["doc_id", "n_shingles", "one", "two", "parts", "sketch"])
-
-    return rows
-
-
-def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
-    order = np.argsort(owner, kind="stable")
-    bounds = np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[order].astype(np.int64)))
-
-
 def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, block: int = BLOCK) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
     ``docs`` has doc_id (a whole number) and text; other columns are ignored. Two documents
     are linked when the n-grams they share are at least ``percent`` hundredths of those that
-    either has; component_id is the smallest id reachable by links, the own id included.
-    Words are parted by spaces and the characters 9 to 13; A-Z count as a-z. A text of fewer
-    than ``n`` words has its whole sequence as its one n-gram.
-
-    Texts without words, and null texts, are linked with nothing. Documents without an id are
-    returned with a null component. Rows that share an id are linked with each other.
+    either has. `set_groups` says how words are told, and what becomes of odd rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = stored(
-        docs.where("doc_id is not null").mapInArrow(
-            _profiles(n, percent), "doc_id long, n_shingles long, one long, two long, parts array<long>, sketch binary"
-        ),
-        "shingle-profiles",
-    )
-    # Equal sets count once, under their smallest id.
-    copied = stored(
-        profiles.where("n_shingles > 0").groupBy("one", "two").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1").drop("copies"),
-        "copied-sets",
-    )
-    members = stored(
-        profiles.select("doc_id", "n_shingles", "one", "two").join(copied, ["one", "two"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
-        "equal-sets",
-    )
-    # Only the first row of equal ones in a slice of text has parts, which is enough to meet others.
-    parts = profiles.join(copied.withColumnRenamed("first_id", "other"), ["one", "two"], "left").select(
-        F.coalesce("other", "doc_id").alias("first_id"), F.explode("parts").alias("part")
-    )
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clusters = connected_components(_possible_links(parts, profiles, percent, block, shards))
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    clusters = clusters.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
-    sets = (
-        docs.join(clusters.hint("shuffle_hash"), "doc_id")
-        .select("doc_id", "text", "cluster", "blocks")
-        .mapInArrow(_sets(n), "doc_id long, cluster long, blocks int, grams binary")
-    )
-    links = _in_blocks(sets, shards).applyInArrow(_join_clusters(percent), "a long, b long")
-    # Rows that share an id but not their text.
-    same = members.groupBy("doc_id").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a != b").select("a", "b")
-    groups = connected_components(stored(links.union(same), "similar-sets"))
-    found = members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
-    )
-    nameless = docs.where("doc_id is null").mapInArrow(_profiles(n, percent), profiles.schema)
-    return found.union(nameless.select(F.lit(None).cast("long"), "n_shingles", F.lit(None).cast("long")))
-
-
-def _possible_links(parts: DataFrame, profiles: DataFrame, percent: int, block: int, shards: int) -> DataFrame:
-    """Links (a, b) that join all sets which share a part and whose sketches allow that they are similar.
-
-    ``parts`` has first_id and part. Parts that bring the same sets together count once.
-    """
-    held = Window.partitionBy("part")
-    spread = F.xxhash64("first_id")
-    met = (
-        parts.withColumns({
-            "least": F.min("first_id").over(held), "most": F.max("first_id").over(held), "low": F.min(spread).over(held),
-            "high": F.max(spread).over(held), "blocks": F.ceil(F.count("*").over(held) / block).cast("int"),
-        })
-        .where("least != most")
-        .select("first_id", F.xxhash64("least", "most", "low", "high", "blocks").alias("cluster"), "blocks")
-        .distinct()
-    )
-    sketches = profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "sketch")
-    sets = met.join(sketches, F.col("first_id") == F.col("doc_id")).drop("first_id")
-    return _in_blocks(sets, shards).applyInArrow(_join_sketches(percent), "a long, b long").distinct()
-
-
-def _in_blocks(sets: DataFrame, shards: int):
-    """Deal the clusters of ``sets`` to shards; of a cluster of several blocks, every two blocks meet."""
-    own = F.pmod(F.hash("doc_id"), "blocks")
-    return (
-        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("pair", F.least(own, "other") * F.col("blocks") + F.greatest(own, "other"))
-        .withColumn("shard", F.pmod(F.hash("cluster", "pair"), F.lit(shards)))
-        .groupBy("shard")
-    )
-
-
-def _clusters(table: pa.Table) -> tuple[pa.Table, list[int]]:
-    """The rows of a shard in order of cluster and pair of blocks, and where each begins."""
-    table = table.sort_by([("cluster", "ascending"), ("pair", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-    group = np.stack([table["cluster"].to_numpy(), table["pair"].to_numpy()])
-    return table, np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(axis=0), [True]])).tolist()
-
-
-def _join_sketches(percent: int):
-    def run(table: pa.Table) -> pa.Table:
-        table, bounds = _clusters(table)
-        docs, sizes, sketches = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy(), table["sketch"].to_pylist()
-        links: list[np.ndarray] = []
-        for first, end in zip(bounds, bounds[1:], strict=False):
-            found = possible_links(sizes[first:end], sketches[first:end], percent)
-            links += [docs[first + np.array(found, np.int64)]] if found else []
-        a, b = np.concatenate([np.zeros((0, 2), np.int64), *links]).T
-        return pa.table({"a": a, "b": b})
-
-    return run
-
-
-def possible_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
-    """Links that join every two sets which may have ``percent`` similarity, as far as their sketches tell."""
-    if not all(sketches):
-        return [(0, i) for i in range(1, len(sketches))]
-    slots = min(map(len, sketches))
-    counts = np.stack([np.frombuffer(s, np.uint8).reshape(-1, slots).sum(axis=0, dtype=np.int32) for s in sketches])
-    left, links = np.arange(len(sizes)), []
-    while len(left):
-        reached, left = [int(left[0])], left[1:]
-        while reached and len(left):
-            i = reached.pop()
-            most = np.minimum(counts[left], counts[i]).sum(axis=1)
-            near = most * (100 + percent) >= percent * (sizes[left] + sizes[i])
-            links += [(i, int(j)) for j in left[near]]
-            reached += left[near].tolist()
-            left = left[~near]
-    return links
-
-
-def _sets(n: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, data, offsets in slices(batch.column(1)):
-                part = batch.slice(first, end - first)
-                grams = pa.array([s.tobytes() for s in shingle_sets(data, offsets, n)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), part.column(3), grams], ["doc_id", "cluster", "blocks", "grams"])
-
-    return rows
-
-
-def _join_clusters(percent: int):
-    def run(table: pa.Table) -> pa.Table:
-        table, bounds = _clusters(table)
-        docs, grams = table["doc_id"].to_pylist(), table["grams"].combine_chunks()
-        roots: list[int] = []
-        for first, end in zip(bounds, bounds[1:], strict=False):
-            sets = [np.frombuffer(grams[i].as_buffer(), np.uint64) for i in range(first, end)]
-            roots += [docs[first + i] for i in join_sets(sets, percent)]
-        return pa.table({"a": pa.array(docs, pa.int64()), "b": pa.array(roots, pa.int64())})
-
-    return run
+    return set_groups(docs, n, percent, partial(part_hashes, percent=percent), partial(join_sets, percent=percent), block)
 
 
 class _Node:

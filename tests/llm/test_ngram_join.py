@@ -8,8 +8,10 @@ import re
 import numpy as np
 import pytest
 
+from locusqc.llm.circulant_minhash import join_by_index, near_duplicates, signatures
 from locusqc.llm.components import connected_components
-from locusqc.llm.ngram_join import join_sets, part_hashes, possible_links, similar_groups, sketch
+from locusqc.llm.ngram_join import join_sets, part_hashes, similar_groups
+from locusqc.llm.set_groups import possible_links, sketch
 from tests.llm.corpora import corpus, frame
 
 
@@ -43,7 +45,28 @@ def test_groups_equal_those_of_all_pairs(spark, block):
     assert got == want and any(i != c for i, (_, c) in want.items())
 
 
-def test_prefix_tree_finds_every_link():
+def test_minhash_groups_equal_those_of_all_pairs(spark):
+    rows = corpus(7)
+    sets = {i: shingles(t) for i, t in rows}
+    want = {i: (len(sets[i]), c, i == c) for i, c in grouped(sets, 85).items()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(frame(spark, rows), 3, 85).collect()}
+    assert got == want and any(not kept for _, _, kept in want.values())
+    odd = near_duplicates(frame(spark, [(None, "a b c"), (4, None), (5, ""), (5, "")])).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in odd) == [(0, 0, True), (4, 4, True), (5, 5, True), (5, 5, True)]
+    assert near_duplicates(frame(spark, [])).collect() == []
+
+
+def test_shares_of_equal_coordinates_follow_similarity():
+    rng = np.random.default_rng(4)
+    for same in (0.3, 0.6, 0.85):
+        grams = rng.integers(0, 1 << 63, 1000, dtype=np.uint64) * np.uint64(2)
+        part = int((1 - same) / 2 * 1000)
+        a, b = signatures([grams[part:], grams[: len(grams) - part]], 600).T
+        assert abs((a == b).mean() - same) < 0.08
+
+
+@pytest.mark.parametrize("join_sets", [join_sets, join_by_index])
+def test_clusters_are_joined_by_every_link(join_sets):
     rng = random.Random(5)
     for _ in range(100):
         bases = [rng.sample(range(300), rng.randint(4, 60)) for _ in range(3)]
