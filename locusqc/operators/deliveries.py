@@ -8,7 +8,7 @@ text when it is not needed) or is insensitive to copies by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusqc.sources.lines import classify_lines, header_matches
@@ -18,6 +18,16 @@ _RELEASE_PATTERN = r"^release-([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def release_date(file_name: str) -> Column:
+    """The date that a name like ``release-YYYY-MM-DD/...`` begins with, null if there is no valid one."""
+    return F.try_to_date(F.nullif(F.regexp_extract(file_name, _RELEASE_PATTERN, 1), F.lit("")), "yyyy-MM-dd")
+
+
+def original_name(file_name: str) -> Column:
+    """The name of the file that a re-sent one replaces."""
+    return F.concat(F.expr(f"substring({file_name}, 1, length({file_name}) - {len(RESEND_SUFFIX)})"), F.lit(".tsv"))
+
+
 def file_summary(lines: DataFrame) -> DataFrame:
     """``file_name, first_delivered_at, n_lines, has_header, n_rows, n_malformed`` per file.
 
@@ -58,9 +68,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     deduplication is needed.
     """
     is_resend = F.col("file_name").endswith(RESEND_SUFFIX)
-    original_of = F.concat(
-        F.expr(f"substring(file_name, 1, length(file_name) - {len(RESEND_SUFFIX)})"), F.lit(".tsv")
-    )
+    original_of = original_name("file_name")
     arrivals = lines.groupBy("file_name").agg(F.min("delivered_at").alias("first_at"))
     resends = arrivals.where(is_resend).select(
         "file_name", original_of.alias("original_name"), F.col("first_at").alias("resent_at")

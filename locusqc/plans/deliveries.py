@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusqc.operators import deliveries
+from locusqc.operators.store import AssociationStore
+from locusqc.schema import ASSOCIATION_COLUMNS
 from locusqc.sources.lines import malformed_lines as _malformed_lines
 from locusqc.sources.lines import parse_association_lines
 from locusqc.sources.tables import TableFolder
+from locusqc.storage import new_folder_path
 
 
 def read_associations(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +41,10 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Days between each file's release date and its first arrival."""
     return deliveries.delivery_lateness(TableFolder(spark, folder).association_lines())
+
+
+def association_store(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered files taken into a new store of typed rows, of which re-sent files replace their originals."""
+    store = AssociationStore(spark, new_folder_path(spark, "association-store"))
+    store.deliver(TableFolder(spark, folder).association_lines())
+    return store.rows.read().select("file_name", "line_no", "release_date", *ASSOCIATION_COLUMNS)

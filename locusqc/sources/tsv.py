@@ -4,7 +4,8 @@ Output folders are written by Spark's CSV writer with a tab separator and a
 header in every part file. NULL and the empty string are both written as an
 empty field, and leading or trailing spaces are kept. Values holding a tab, a
 quote or a line break are quoted, so ``read_tsv_folder`` (Spark's CSV reader with
-the same options) reads a folder back exactly.
+the same options) reads a folder back exactly. Infinite numbers are written as ``Inf``
+and ``-Inf``, as delivered files have them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Rows of a part file, at most: a part is read back by one task.
+_PART_ROWS = 1_000_000
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -32,7 +35,14 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     The default mode fails when the folder already exists, so a finished output
     is never overwritten by accident.
     """
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    infinite = float("inf")
+    columns = [
+        F.when(F.col(c) == infinite, "Inf").when(F.col(c) == -infinite, "-Inf").otherwise(F.col(c).cast("string")).alias(c)
+        if kind in ("double", "float")
+        else F.col(c)
+        for c, kind in df.dtypes
+    ]
+    df.select(*columns).write.mode(mode).options(**_WRITE_OPTIONS, maxRecordsPerFile=_PART_ROWS).csv(path)
 
 
 def read_tsv_folder(spark: SparkSession, path: str, schema: T.StructType = ASSOCIATION_SCHEMA) -> DataFrame:
@@ -44,7 +54,7 @@ def read_tsv_folder(spark: SparkSession, path: str, schema: T.StructType = ASSOC
     return (
         spark.read.schema(schema)
         .options(**_WRITE_OPTIONS)
-        .option("multiLine", "true")
+        .options(multiLine="true", positiveInf="Inf", negativeInf="-Inf")
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder_path(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no earlier run has used (not created yet)."""
     return os.path.join(shared_folder(spark), "locusqc", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a new folder under the shared one and read it from there, so that a lost executor costs no earlier step."""
+    path = new_folder_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
