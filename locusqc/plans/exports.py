@@ -11,21 +11,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from locusqc.operators.filters import source_condition
-from locusqc.operators.merge import merge_qc
+from locusqc.operators.merge import CuratedTable
 from locusqc.operators.scoring import score_associations
 from locusqc.plans.qc import QcOptions, qc_pipeline
-from locusqc.schema import ASSOCIATION_SCHEMA, CATALOGUE_SOURCE, SCORED_COLUMNS
+from locusqc.schema import CATALOGUE_SOURCE, SCORED_COLUMNS
 from locusqc.sources.lines import parse_association_lines
 from locusqc.sources.tables import TableFolder
 from locusqc.sources.tsv import read_tsv_folder, write_tsv
-from locusqc.storage import new_folder_path
-from pyspark.sql import types as T
-
-
-def scored_schema() -> T.StructType:
-    from locusqc.schema import DERIVED_FIELDS
-
-    return T.StructType(list(ASSOCIATION_SCHEMA.fields) + [T.StructField(n, t, True) for n, t in DERIVED_FIELDS])
+from locusqc.storage import new_folder_path, stored
 
 
 def write_counted(df: DataFrame, path: str, fmt: str = "tsv") -> int:
@@ -51,8 +44,7 @@ def run_qc_job(
 ) -> int:
     """Delivered lines in, QC result out as a TSV folder; returns the retained row count.
 
-    ``fmt='parquet'`` writes Parquet instead, which keeps empty strings apart from
-    NULL; use it for a curated table that later merges take as input.
+    ``fmt='parquet'`` writes Parquet instead, which keeps empty strings apart from NULL.
 
     Stored copies of a line are identical rows, and the job keeps one row per key,
     so the lines are parsed without a deduplication shuffle: the only shuffle of
@@ -62,16 +54,16 @@ def run_qc_job(
     return write_counted(qc_pipeline(associations, terms, options), output_path, fmt)
 
 
-def merge_delivery(
-    spark: SparkSession, curated: DataFrame, lines: DataFrame, terms: DataFrame, output_path: str, options: QcOptions = QcOptions()
-) -> int:
-    """QC newly delivered lines and write them, merged into a curated table, as a new Parquet folder.
+def merge_delivery(curated: CuratedTable, lines: DataFrame, terms: DataFrame, options: QcOptions = QcOptions()) -> int:
+    """QC newly delivered lines, merge the result into a curated table and return its number of rows.
 
-    ``curated`` is an earlier result of this job or of ``run_qc_job`` (51 columns). Returns the
-    number of rows written. The curated table itself isn't changed.
+    ``curated`` must keep rows by the same rules as ``options``.
     """
-    new = qc_pipeline(parse_association_lines(lines, dedupe=False), terms, options)
-    return write_counted(merge_qc(curated, new, options.keep, options.strict_key), output_path, "parquet")
+    if (curated.keep, curated.strict_key) != (options.keep, options.strict_key):
+        raise ValueError("the curated table keeps other rows of a key than the options ask for")
+    # Stored, as the merge looks at the keys first and then at the rows.
+    curated.merge(stored(qc_pipeline(parse_association_lines(lines, dedupe=False), terms, options), "delivery-qc"))
+    return curated.count()
 
 
 def qc_files_to_folder(spark: SparkSession, folder: str) -> DataFrame:

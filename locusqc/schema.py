@@ -94,6 +94,7 @@ DERIVED_FIELDS: tuple[tuple[str, T.DataType], ...] = (
 )
 DERIVED_COLUMNS: tuple[str, ...] = tuple(n for n, _ in DERIVED_FIELDS)
 SCORED_COLUMNS: tuple[str, ...] = ASSOCIATION_COLUMNS + DERIVED_COLUMNS
+SCORED_SCHEMA = T.StructType([*ASSOCIATION_SCHEMA.fields, *(T.StructField(n, t, True) for n, t in DERIVED_FIELDS)])
 
 # Delivered association files, one row per stored line.
 LINES_SCHEMA = T.StructType([

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from locusqc.__main__ import main
-from locusqc.plans.exports import scored_schema
+from locusqc.schema import SCORED_SCHEMA
 from locusqc.sources.tsv import read_tsv_folder
 from tests.conftest import tables
 
@@ -20,4 +20,4 @@ def test_command_line_job(spark, scratch, capsys):
     ])
     printed = capsys.readouterr().out
     n = int(printed.split()[0])
-    assert read_tsv_folder(spark, out, scored_schema()).count() == n
+    assert read_tsv_folder(spark, out, SCORED_SCHEMA).count() == n

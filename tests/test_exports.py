@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from locusqc.plans import exports
 from locusqc.plans.qc import qc_pipeline
 from locusqc.operators.scoring import score_associations
-from locusqc.schema import SCORED_COLUMNS
+from locusqc.schema import SCORED_COLUMNS, SCORED_SCHEMA
 from locusqc.sources.lines import parse_association_lines
 from locusqc.sources.tables import TableFolder
 from locusqc.sources.tsv import read_tsv_folder
@@ -32,7 +32,7 @@ def test_source_extract_holds_the_scored_catalogue_rows(spark):
     folder = tables("sf0.01")
     t = TableFolder(spark, folder)
     (summary,) = exports.source_extract(spark, folder).collect()
-    back = read_tsv_folder(spark, summary["output_path"], exports.scored_schema())
+    back = read_tsv_folder(spark, summary["output_path"], SCORED_SCHEMA)
     assert back.count() == summary["n_rows"] > 0
     expected = score_associations(t.associations(), t.term_scores()).where(F.col("gwas_source") == "GWAS Catalog")
     assert back.columns == list(SCORED_COLUMNS)
@@ -45,4 +45,4 @@ def test_files_to_folder_counts_the_qc_result(spark):
     summary = exports.qc_files_to_folder(spark, folder).collect()
     expected = qc_pipeline(parse_association_lines(t.association_lines()), t.term_scores()).count()
     assert len(summary) == 1 and summary[0]["retained_rows"] == expected > 0
-    assert read_tsv_folder(spark, summary[0]["output_path"], exports.scored_schema()).count() == expected
+    assert read_tsv_folder(spark, summary[0]["output_path"], SCORED_SCHEMA).count() == expected

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusqc.operators.terms import term_lookup
-from locusqc.plans.exports import run_qc_job, scored_schema
-from locusqc.schema import ASSOCIATION_COLUMNS, HEADER_LINE
+from locusqc.plans.exports import run_qc_job
+from locusqc.schema import ASSOCIATION_COLUMNS, HEADER_LINE, SCORED_SCHEMA
 from locusqc.sources.tables import TableFolder
 from locusqc.sources.tsv import read_association_files, read_term_scores_tsv, read_tsv_folder, write_tsv
 from tests.compare import rows_of
@@ -43,6 +43,14 @@ def test_odd_strings_survive(spark, scratch):
     assert _same(read_tsv_folder(spark, scratch), df)
 
 
+def test_infinite_numbers_are_read_as_delivered_ones(spark, scratch):
+    inf = float("inf")
+    df = associations_df(spark, [association(gwas_pvalue=p, score=s) for p, s in ((inf, 1.5), (-inf, float("nan")), (None, 1e-300))])
+    write_tsv(df, scratch)
+    assert _same(read_association_files(spark, scratch), df)
+    assert _same(read_tsv_folder(spark, scratch), df)
+
+
 def test_existing_folder_is_not_overwritten(spark, scratch):
     df = associations_df(spark, [association()])
     write_tsv(df, scratch)
@@ -77,7 +85,7 @@ def test_file_to_file_job_counts_what_it_writes(spark, scratch):
     folder = tables("sf0.01")
     t = TableFolder(spark, folder)
     n = run_qc_job(spark, t.association_lines(), t.term_scores(), scratch)
-    written = read_tsv_folder(spark, scratch, scored_schema())
+    written = read_tsv_folder(spark, scratch, SCORED_SCHEMA)
     assert written.count() == n > 0
     assert written.select("ck").distinct().count() == n
 
