@@ -1,17 +1,12 @@
-"""Tables that an operator writes between its steps, so that a lost executor costs no more than a step."""
+"""The tables that the operators read, and those that they write between their steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusqc.storage import new_folder_path
+from locusqc.storage import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it from there."""
-    path = new_folder_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
