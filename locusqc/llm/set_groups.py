@@ -11,6 +11,7 @@ left form clusters, in which the whole sets are compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -61,35 +62,39 @@ def sketch(grams: np.ndarray) -> bytes:
     return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
 
 
-def _profiles(n: int, keys: Keys):
+def _profiles(n: int):
+    """The number of n-grams of each text, two numbers by which equal sets are known, and the sketch."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
             for first, end, data, offsets in slices(batch.column(1)):
                 sets = shingle_sets(data, offsets, n)
-                new: dict[tuple[int, int], int] = {}
-                one = [int(mixed(s).sum(dtype=np.uint64)) for s in sets]
-                two = [int(mixed(~s).sum(dtype=np.uint64)) for s in sets]
-                for i, both in enumerate(zip(one, two, strict=True)):
-                    new.setdefault(both, i)
-                chosen = np.array(list(new.values()), np.int64)
-                owner, parts = keys([sets[i] for i in chosen])
                 yield pa.RecordBatch.from_arrays([
-                    ids[first:end],
+                    batch.column(0)[first:end],
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.array(one, np.uint64).view(np.int64)),
-                    pa.array(np.array(two, np.uint64).view(np.int64)),
-                    _lists(chosen[owner], parts.view(np.int64), len(sets)),
+                    pa.array(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                    pa.array(np.array([mixed(~s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                     pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
-                ], ["doc_id", "n_shingles", "one", "two", "parts", "sketch"])
+                ], ["doc_id", "n_shingles", "one", "two", "sketch"])
 
     return rows
 
 
-def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
-    order = np.argsort(owner, kind="stable")
-    bounds = np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[order].astype(np.int64)))
+def _keys(n: int, keys: Keys):
+    """The keys of each text. Of equal sets in a slice only the first has any, which is enough to meet others."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, end, data, offsets in slices(batch.column(1)):
+                new: dict[bytes, tuple[int, np.ndarray]] = {}
+                for doc_id, grams in zip(ids[first:end].tolist(), shingle_sets(data, offsets, n), strict=True):
+                    new.setdefault(sha256(grams).digest(), (doc_id, grams))
+                owner, found = keys([grams for _, grams in new.values()])
+                docs = np.array([doc_id for doc_id, _ in new.values()], np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(docs[owner]), pa.array(found.view(np.int64))], ["doc_id", "part"])
+
+    return rows
 
 
 def set_groups(docs: DataFrame, n: int, percent: int, keys: Keys, join: Join, block: int = BLOCK) -> DataFrame:
@@ -105,7 +110,7 @@ def set_groups(docs: DataFrame, n: int, percent: int, keys: Keys, join: Join, bl
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(
         docs.where("doc_id is not null").mapInArrow(
-            _profiles(n, keys), "doc_id long, n_shingles long, one long, two long, parts array<long>, sketch binary"
+            _profiles(n), "doc_id long, n_shingles long, one long, two long, sketch binary"
         ),
         "shingle-profiles",
     )
@@ -120,12 +125,10 @@ def set_groups(docs: DataFrame, n: int, percent: int, keys: Keys, join: Join, bl
         .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
         "equal-sets",
     )
-    # Only the first row of equal ones in a slice of text has parts, which is enough to meet others.
-    parts = profiles.join(copied.withColumnRenamed("first_id", "other"), ["one", "two"], "left").select(
-        F.coalesce("other", "doc_id").alias("first_id"), F.explode("parts").alias("part")
-    )
+    # The keys are worked out from the texts, as storing them would take as much room as the texts.
+    parts = docs.where("doc_id is not null").mapInArrow(_keys(n, keys), "doc_id long, part long")
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clusters = connected_components(_possible_links(parts, profiles, percent, block, shards))
+    clusters = connected_components(_possible_links(parts, members, profiles, percent, block, shards))
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     clusters = clusters.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
     sets = (
@@ -140,28 +143,28 @@ def set_groups(docs: DataFrame, n: int, percent: int, keys: Keys, join: Join, bl
     found = members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
     )
-    nameless = docs.where("doc_id is null").mapInArrow(_profiles(n, keys), profiles.schema)
+    nameless = docs.where("doc_id is null").mapInArrow(_profiles(n), profiles.schema)
     return found.union(nameless.select(F.lit(None).cast("long"), "n_shingles", F.lit(None).cast("long")))
 
 
-def _possible_links(parts: DataFrame, profiles: DataFrame, percent: int, block: int, shards: int) -> DataFrame:
+def _possible_links(parts: DataFrame, members: DataFrame, profiles: DataFrame, percent: int, block: int, shards: int) -> DataFrame:
     """Links (a, b) that join all sets which share a part and whose sketches allow that they are similar.
 
-    ``parts`` has first_id and part. Parts that bring the same sets together count once.
+    ``parts`` has doc_id and part. Parts that bring the same sets together count once.
     """
     held = Window.partitionBy("part")
-    spread = F.xxhash64("first_id")
+    spread = F.xxhash64("doc_id")
     met = (
         parts.withColumns({
-            "least": F.min("first_id").over(held), "most": F.max("first_id").over(held), "low": F.min(spread).over(held),
+            "least": F.min("doc_id").over(held), "most": F.max("doc_id").over(held), "low": F.min(spread).over(held),
             "high": F.max(spread).over(held), "blocks": F.ceil(F.count("*").over(held) / block).cast("int"),
         })
         .where("least != most")
-        .select("first_id", F.xxhash64("least", "most", "low", "high", "blocks").alias("cluster"), "blocks")
+        .select("doc_id", F.xxhash64("least", "most", "low", "high", "blocks").alias("cluster"), "blocks")
         .distinct()
     )
-    sketches = profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "sketch")
-    sets = met.join(sketches, F.col("first_id") == F.col("doc_id")).drop("first_id")
+    met = met.join(members.select("doc_id", "first_id"), "doc_id").select(F.col("first_id").alias("doc_id"), "cluster", "blocks").distinct()
+    sets = met.join(profiles.where("n_shingles > 0").select("doc_id", "n_shingles", "sketch"), "doc_id")
     return _in_blocks(sets, shards).applyInArrow(_join_sketches(percent), "a long, b long").distinct()
 
 
