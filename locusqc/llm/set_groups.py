@@ -128,7 +128,7 @@ def set_groups(docs: DataFrame, n: int, percent: int, keys: Keys, join: Join, bl
     # The keys are worked out from the texts, as storing them would take as much room as the texts.
     parts = docs.where("doc_id is not null").mapInArrow(_keys(n, keys), "doc_id long, part long")
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clusters = connected_components(_possible_links(parts, members, profiles, percent, block, shards))
+    clusters = connected_components(stored(_possible_links(parts, members, profiles, percent, block, shards), "possible-links"))
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     clusters = clusters.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
     sets = (
