@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusqc.operators import deliveries
+from locusqc.operators.known_keys import KnownKeys
 from locusqc.operators.store import AssociationStore
 from locusqc.schema import ASSOCIATION_COLUMNS
 from locusqc.sources.lines import malformed_lines as _malformed_lines
@@ -48,3 +49,10 @@ def association_store(spark: SparkSession, folder: str) -> DataFrame:
     store = AssociationStore(spark, new_folder_path(spark, "association-store"))
     store.deliver(TableFolder(spark, folder).association_lines())
     return store.rows.read().select("file_name", "line_no", "release_date", *ASSOCIATION_COLUMNS)
+
+
+def known_keys_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each day of deliveries, and about how many distinct association keys are known after it."""
+    known = KnownKeys(spark, new_folder_path(spark, "known-keys"))
+    known.take_in(TableFolder(spark, folder).association_lines())
+    return known.by_day()
