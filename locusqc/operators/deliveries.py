@@ -8,10 +8,12 @@ text when it is not needed) or is insensitive to copies by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from locusqc.schema import ASSOCIATION_COLUMNS
 from locusqc.sources.lines import classify_lines, header_matches
+from locusqc.storage import stored
 
 RESEND_SUFFIX = ".resend.tsv"
 _RELEASE_PATTERN = r"^release-([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -110,3 +112,44 @@ def delivery_lateness(lines: DataFrame) -> DataFrame:
     start = F.unix_date("release_date").cast("long") * F.lit(_MICROS_PER_DAY)
     late = F.floor((F.unix_micros("first_delivered_at") - start) / F.lit(_MICROS_PER_DAY)).cast("int")
     return with_date.select("file_name", "release_date", "first_delivered_at", late.alias("days_late"))
+
+
+def release_drift(lines: DataFrame) -> DataFrame:
+    """How far the texts in each column moved from one release to the next, with the lines and empty fields of each.
+
+    ``drift`` is half the sum, over all texts of the column, of the difference between their shares of
+    the two releases' lines: 0 for equal shares, 1 for nothing in common. It's 1 less the shares that
+    both have, which are added up as whole numbers. Malformed numbers count as the texts they are;
+    lines without 44 fields, the first line of each file and files replaced by re-sent ones don't count.
+    """
+    resent = lines.where(F.col("file_name").endswith(RESEND_SUFFIX)).select(original_name("file_name").alias("file_name")).distinct()
+    fields = F.split("line", "\t", -1)
+    rows = (
+        lines.where((F.col("line_no") != 1) & (F.size(fields) == len(ASSOCIATION_COLUMNS)))
+        .join(resent, "file_name", "left_anti")
+        .select("file_name", "line_no", "line").distinct()
+        .select(release_date("file_name").alias("release_date"), F.posexplode(fields).alias("place", "value"))
+        .where("release_date is not null")
+    )
+    counts = stored(rows.groupBy("release_date", "place", "value").agg(F.count("*").alias("n")), "field-values")
+    in_order = Window.orderBy("release_date")  # one small row a release
+    releases = counts.where("place = 0").groupBy("release_date").agg(F.sum("n").alias("n_lines")).select(
+        "release_date", "n_lines", F.lag("release_date").over(in_order).alias("previous_release"), F.lag("n_lines").over(in_order).alias("n_previous")
+    )
+
+    def times(a: str, b: str) -> Column:
+        return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+
+    last = Window.partitionBy("place", "value").orderBy("release_date")
+    seen = counts.withColumns({"last_release": F.lag("release_date").over(last), "last_n": F.lag("n").over(last)})
+    both = F.when(F.col("last_release") == F.col("previous_release"), F.least(times("n", "n_previous"), times("last_n", "n_lines")))
+    columns = seen.join(releases, "release_date").groupBy("release_date", "place", "n_lines", "previous_release", "n_previous").agg(
+        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("n_empty"),
+        F.coalesce(F.sum(both), F.lit(0).cast("decimal(38,0)")).alias("both"),
+    )
+    whole = times("n_lines", "n_previous")
+    names = F.array(*map(F.lit, ASSOCIATION_COLUMNS))
+    return columns.select(
+        "release_date", names[F.col("place")].alias("column_name"), "n_lines", "n_empty", "previous_release",
+        ((whole - F.col("both")).cast("double") / whole.cast("double")).alias("drift"),
+    )

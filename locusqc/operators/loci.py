@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from locusqc.operators.components import connected_components
 from locusqc.operators.filters import chromosome_condition, distance_condition, source_condition
 from locusqc.schema import MAX_DISTANCE
-from locusqc.storage import stored
+from locusqc.storage import new_folder_path, stored
 
 _PLACE = ["disease_efo_id", "GRCh38_chrom"]
 _VARIANT = ["ld_snp_rsID", "GRCh38_chrom", "GRCh38_pos"]
@@ -188,3 +188,97 @@ def leading_genes(associations: DataFrame) -> DataFrame:
         .where("place = 1 and support is not null")
         .select(*signal, "gene_id", F.col("support").alias("top_score"), "next_score", "n_genes")
     )
+
+
+def lead_variants(associations: DataFrame) -> DataFrame:
+    """The rows of `disease_variants` whose variant is itself the lead variant of a study signal."""
+    return disease_variants(associations).where("ls_snp_is_gwas_snp = 1")
+
+
+def independent_signals(associations: DataFrame, gap: int = MAX_DISTANCE) -> DataFrame:
+    """The lead variants of each disease that no stronger signal lies near, and how many others each one absorbs.
+
+    Variants are taken by rising p-value, then position, then id. One becomes a signal unless a
+    signal taken before it is at most ``gap`` away, and the first taken of those absorbs it.
+    Null and NaN p-values don't count.
+
+    All regions are worked on at once. A bin's strongest open variant that is also stronger than
+    the neighbouring bins is a signal whatever happens elsewhere; what lies near it is then closed.
+    Steps go on until no variant is open. Their number depends on how long p-values keep rising from
+    bin to bin, not on the number of rows, and is at most that of the bins of a chromosome.
+    """
+    spark = associations.sparkSession
+    rank = F.struct("best_pvalue", "GRCh38_pos", "ld_snp_rsID")
+    candidates = stored(
+        lead_variants(associations).where("gwas_pvalue is not null and not isnan(gwas_pvalue)")
+        .groupBy(*_PLACE, "GRCh38_pos", "ld_snp_rsID").agg(F.min("gwas_pvalue").alias("best_pvalue"))
+        .select(*_PLACE, _bin("GRCh38_pos", gap).alias("bin"), F.col("GRCh38_pos").cast("long").alias("pos"), rank.alias("rank")),
+        "lead-variants",
+    )
+    near = Window.partitionBy(*_PLACE).orderBy("bin").rangeBetween(-1, 1)
+    found, step, still_open = new_folder_path(spark, "signals"), 0, candidates
+    while step == 0 or not still_open.isEmpty():
+        best = still_open.groupBy(*_PLACE, "bin").agg(F.min("rank").alias("rank"))
+        signal = F.when(F.col("rank") == F.min("rank").over(near), F.col("rank"))
+        bins = stored(best.withColumn("signal", signal), "signal-bins")
+        bins.where("signal is not null").select(*_PLACE, "bin", "signal").write.parquet(f"{found}/step={step}")
+        # New signals are never in neighbouring bins, so a bin has one near it on either side at most.
+        places = F.col("signal.GRCh38_pos").cast("long")
+        reach = bins.select(*_PLACE, "bin", F.min(places).over(near).alias("left"), F.max(places).over(near).alias("right"))
+        far = (F.abs(F.col("pos") - F.col("left")) > gap) & (F.abs(F.col("pos") - F.col("right")) > gap)
+        still_open = stored(
+            still_open.join(reach, [*_PLACE, "bin"]).where(F.col("left").isNull() | far).select(*candidates.columns), "open-variants"
+        )
+        step += 1
+    signals = spark.read.schema(bins.select(*_PLACE, "bin", "signal").schema).parquet(found)
+    # A bin holds one signal at most, so three can reach into it.
+    around = (
+        signals.select(*_PLACE, F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1)).alias("bin"), "signal")
+        .groupBy(*_PLACE, "bin").agg(F.collect_list("signal").alias("signals"))
+    )
+    first = F.array_min(F.filter("signals", lambda s: F.abs(F.col("pos") - s["GRCh38_pos"]) <= gap))
+    return (
+        candidates.join(around, [*_PLACE, "bin"]).groupBy(*_PLACE, first.alias("signal")).agg(F.count("*").alias("members"))
+        .select(*_PLACE, "signal.GRCh38_pos", "signal.ld_snp_rsID", "signal.best_pvalue", (F.col("members") - 1).alias("n_absorbed"))
+    )
+
+
+def signal_replication(associations: DataFrame, gap: int = MAX_DISTANCE) -> DataFrame:
+    """How many publications report each lead variant of a disease, and how many any lead variant within ``gap`` bases.
+
+    The places near a publication's variants are merged into stretches that don't overlap. As many
+    publications are near a variant as there are stretches around it: those begun so far, less
+    those that have ended. So no variants are paired, and a publication counts once.
+    """
+    rows = lead_variants(associations).select(*_PLACE, "GRCh38_pos", "ld_snp_rsID", "gwas_pmid")
+    # The variants of one bin are near each other: only its first and last one matter.
+    bins = (
+        rows.where("gwas_pmid is not null").groupBy(*_PLACE, "gwas_pmid", _bin("GRCh38_pos", gap).alias("bin"))
+        .agg(F.min("GRCh38_pos").cast("long").alias("first"), F.max("GRCh38_pos").cast("long").alias("last"))
+    )
+    along = Window.partitionBy(*_PLACE, "gwas_pmid").orderBy("bin")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(along) > 2 * gap, F.lit(True))
+    ends = F.coalesce(F.lead("first").over(along) - F.col("last") > 2 * gap, F.lit(True))
+    edges = F.array(
+        F.when(begins, F.struct((F.col("first") - gap).alias("pos"), F.lit(1).alias("change"))),
+        F.when(ends, F.struct((F.col("last") + gap + 1).alias("pos"), F.lit(-1).alias("change"))),
+    )
+    changes = (
+        bins.select(*_PLACE, edges.alias("edges")).select(*_PLACE, F.explode("edges").alias("edge")).where("edge is not null")
+        .groupBy(*_PLACE, F.col("edge.pos").alias("pos")).agg(F.sum("edge.change").alias("change"))
+    )
+    variants = rows.groupBy(*_PLACE, "GRCh38_pos", "ld_snp_rsID").agg(F.count_distinct("gwas_pmid").alias("n_publications"))
+    points = stored(
+        variants.withColumns({"pos": F.col("GRCh38_pos").cast("long"), "change": F.lit(0).cast("long")})
+        .unionByName(changes, allowMissingColumns=True).withColumn("bin", _bin("pos", gap)),
+        "publication-edges",
+    )
+    earlier = Window.partitionBy(*_PLACE).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    totals = points.groupBy(*_PLACE, "bin").agg(F.sum("change").alias("change"))
+    before = totals.select(*_PLACE, "bin", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    # This window takes in all rows at the same position.
+    so_far = F.sum("change").over(Window.partitionBy(*_PLACE, "bin").orderBy("pos"))
+    return (
+        points.withColumn("so_far", so_far).where("ld_snp_rsID is not null").join(before, [*_PLACE, "bin"])
+        .select(*_PLACE, "GRCh38_pos", "ld_snp_rsID", "n_publications", (F.col("before") + F.col("so_far")).alias("n_nearby_publications"))
+    )

@@ -56,3 +56,8 @@ def known_keys_by_day(spark: SparkSession, folder: str) -> DataFrame:
     known = KnownKeys(spark, new_folder_path(spark, "known-keys"))
     known.take_in(TableFolder(spark, folder).association_lines())
     return known.by_day()
+
+
+def release_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column's values moved from release to release, to catch upstream changes that no single line shows."""
+    return deliveries.release_drift(TableFolder(spark, folder).association_lines())

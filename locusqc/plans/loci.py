@@ -31,3 +31,13 @@ def linked_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def signal_top_genes(spark: SparkSession, folder: str) -> DataFrame:
     """For each study signal the genes that the upstream ranking supports most, and how clearly they lead."""
     return loci.leading_genes(TableFolder(spark, folder).associations())
+
+
+def independent_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each disease's independent lead variants, with the weaker ones around them counted rather than listed."""
+    return loci.independent_signals(TableFolder(spark, folder).associations())
+
+
+def signal_replication(spark: SparkSession, folder: str) -> DataFrame:
+    """Publications that report each lead variant or one nearby, to tell replicated findings from single reports."""
+    return loci.signal_replication(TableFolder(spark, folder).associations())

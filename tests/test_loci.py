@@ -32,6 +32,7 @@ def made_up(seed: int) -> list[tuple]:
             score=rng.choice([None, math.nan, 0.5, 0.5, 1.0, -2.0]), cluster_id=rng.choice([None, variant // 3, variant // 3 + variant % 2, 90 + variant]),
             gwas_snp=rng.choice([None, "rs1", "rs2", "rs3"]), gwas_pvalue=rng.choice([None, math.nan, 0.0, 1e-9, 1e-9, 1e-7]),
             gwas_source=rng.choice(["GWAS Catalog"] * 4 + ["gwas catalog", None]), Nearest=rng.choice([None, math.nan, 0.0, 1.0]),
+            ls_snp_is_gwas_snp=rng.choice([None, 0, 1, 1, 1]), gwas_pmid=rng.choice([None, "PMID1", "PMID2", "PMID3", "pmid1"]),
         ))
     return rows + rows[:40]
 
@@ -171,7 +172,81 @@ def test_leading_genes(data):
     same(loci.leading_genes(df), expected)
 
 
+def leads(rows):
+    return [r for r in disease_rows(rows) if r["ls_snp_is_gwas_snp"] == 1]
+
+
+def greedy_signals(rows):
+    """The definition: variants one after another, the strongest first."""
+    best = {}
+    for r in leads(rows):
+        if number(r["gwas_pvalue"]):
+            key = (r["disease_efo_id"], r["GRCh38_chrom"], r["GRCh38_pos"], r["ld_snp_rsID"])
+            best[key] = min(best.get(key, math.inf), r["gwas_pvalue"])
+    taken = defaultdict(list)
+    for (disease, chrom, pos, variant), p in sorted(best.items(), key=lambda x: (x[1], x[0][2:])):
+        for signal in taken[disease, chrom]:
+            if abs(signal[0] - pos) <= GAP:
+                signal[3] += 1
+                break
+        else:
+            taken[disease, chrom].append([pos, variant, p, 0])
+    return [(*place, *signal) for place, signals in taken.items() for signal in signals]
+
+
+def test_independent_signals(data):
+    df, rows = data
+    same(loci.independent_signals(df), greedy_signals(rows))
+
+
+def scattered(seed: int, n: int) -> list[tuple]:
+    rng = random.Random(seed)
+    return [
+        association(
+            ld_snp_rsID=f"rs{i}", GRCh38_pos=rng.choice([rng.randrange(30 * GAP), rng.randrange(60) * GAP // 2]),
+            gwas_pvalue=rng.randrange(1, 50) * 1e-9, gwas_pmid=f"PMID{rng.randrange(12)}", disease_efo_id=rng.choice(["EFO_1", "EFO_1", "EFO_2"]),
+        )
+        for i in range(n)
+    ]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_signals_among_scattered_variants(spark, seed):
+    df = associations_df(spark, scattered(seed, 40 if seed else 300))
+    same(loci.independent_signals(df), greedy_signals([r.asDict() for r in df.collect()]))
+
+
+def test_signals_where_each_variant_is_weaker_than_the_last(spark):
+    df = associations_df(spark, [association(ld_snp_rsID=f"rs{i}", GRCh38_pos=i * 900_000, gwas_pvalue=(i + 1) * 1e-9) for i in range(12)])
+    got = sorted((r.GRCh38_pos, r.n_absorbed) for r in loci.independent_signals(df).collect())
+    assert got == [(i * 900_000, 1) for i in range(0, 12, 2)]
+
+
+def replicated(rows):
+    places, own = defaultdict(set), defaultdict(set)
+    for r in leads(rows):
+        place = (r["disease_efo_id"], r["GRCh38_chrom"])
+        places[place].add((r["GRCh38_pos"], r["gwas_pmid"]))
+        own[*place, r["GRCh38_pos"], r["ld_snp_rsID"]].add(r["gwas_pmid"])
+    return [
+        (*key, len(ids - {None}), len({pmid for pos, pmid in places[key[:2]] if abs(pos - key[2]) <= GAP} - {None})) for key, ids in own.items()
+    ]
+
+
+def test_signal_replication(data):
+    df, rows = data
+    same(loci.signal_replication(df), replicated(rows))
+
+
+def test_replication_among_scattered_variants(spark):
+    df = associations_df(spark, scattered(7, 300))
+    same(loci.signal_replication(df), replicated([r.asDict() for r in df.collect()]))
+
+
 def test_empty_table(spark):
     empty = associations_df(spark, [])
-    for job in (loci.disease_loci, loci.shared_loci, loci.nearest_genes, loci.linked_clusters, loci.leading_genes):
+    for job in (
+        loci.disease_loci, loci.shared_loci, loci.nearest_genes, loci.linked_clusters, loci.leading_genes,
+        loci.independent_signals, loci.signal_replication,
+    ):
         assert job(empty).collect() == []
