@@ -3,8 +3,8 @@
 Texts are compared in groups that share a sampled phrase (see `repeats`). In each
 group, non-overlapping blocks of half a passage's length are indexed, and every
 rolling window of that length is looked up in the index: any passage long enough to
-count holds a whole block of its other occurrence. Hits are extended over full
-passages, and touching passages join to maximal exact repeats.
+count holds a whole block of its other occurrence. Hits are extended over the words on
+both sides to full passages, and touching passages join to maximal exact repeats.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from locusqc.llm import repeats
-from locusqc.llm.text import rolling_hashes, run_bounds
+from locusqc.llm.text import mixed, prefix_sums, rolling_hashes, run_bounds, span_hashes
 
 #: Words of the shortest passage that counts as a repeat.
 PASSAGE_WORDS = 35
@@ -56,16 +56,23 @@ def block_matches(spec: repeats.Windows) -> repeats.Settle:
         in_index = slot < len(index)
         in_index[in_index] = index[slot[in_index]] == rolling[probes[in_index]]
         probes, slot = probes[in_index], slot[in_index]
-        probes = probes[np.bincount(slot, minlength=len(index))[slot] > 1]
-        # Extend: passages holding a hit, equal over their full length.
-        hits = np.zeros(len(context) + 1, np.int64)
-        hits[probes + 1] = 1
-        hits = np.cumsum(hits)
+        several = np.bincount(slot, minlength=len(index))[slot] > 1
+        probes, slot = probes[several], slot[several]
+        if not len(probes):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Extend: equal passages have their first hit at the same offset, so those with the same block
+        # there are equal if the words before and after it are.
         passages = np.flatnonzero(room >= spec.length)
-        passages = passages[hits[passages + spec.length - block + 1] > hits[passages]]
-        whole = rolling_hashes(units.codes, spec.length)[passages]
+        hit = np.minimum(np.searchsorted(probes, passages), len(probes) - 1)
+        holds = (probes[hit] >= passages) & (probes[hit] + block <= passages + spec.length)
+        passages, hit = passages[holds], hit[holds]
+        begin = probes[hit]
+        sums = prefix_sums(units.codes)
+        same = mixed(span_hashes(sums, passages, begin) + (begin - passages).astype(np.uint64))
+        same = mixed(same + span_hashes(sums, begin + block, passages + spec.length))
+        same = mixed(same + index[slot[hit]])
         return repeats.repeats_in_classes(
-            whole, docs[context[passages]], starts[context[passages]] + place[passages], spec.keep_first
+            same, docs[context[passages]], starts[context[passages]] + place[passages], spec.keep_first
         )
 
     return settle
