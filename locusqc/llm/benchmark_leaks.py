@@ -3,26 +3,33 @@
 Items and documents are reduced to the same form: A-Z count as a-z, and every run of
 other ASCII characters than letters and digits parts words. The automaton holds every
 passage of an item; a document is scanned once, and hits are mapped back to its text.
+
+An automaton takes some 350 times the size of its items in the memory of each Python worker.
+Items that one automaton can't hold are therefore searched for in turns: each turn sends one
+automaton's passages to the executors, scans the documents and stores its hits.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusqc.llm.repeats import covered
+from locusqc.llm.tables import stored
 from locusqc.llm.text import run_bounds
 
 #: Words of a passage. A shorter item is one passage.
 PASSAGE_WORDS = 10
-#: Bytes of item text that one automaton holds; more items are dealt to several, each with its own scan.
-AUTOMATON_BYTES = 4 << 20
+#: Bytes of item text that one automaton holds, about: some 350 MB of memory. More items take more scans.
+AUTOMATON_BYTES = 1 << 20
 
 #: What each byte counts as: letters and digits as themselves (A-Z as a-z), other ASCII as a space.
 FORM = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -34,18 +41,6 @@ _HITS = pa.struct([
 ])
 
 
-def leaks_column(items: DataFrame, text: str = "text", window: int = PASSAGE_WORDS, limit: int = AUTOMATON_BYTES) -> Column:
-    """The item passages in a text column: a struct of n_words, n_hit, item_ids and spans (see `benchmark_leaks`)."""
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    parts = int(items.agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / limit)).first()[0]) or 1
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct().collect()
-        passages = item_passages([(r.item_id, r.text) for r in rows], window)
-        found.append(_scan(items.sparkSession.sparkContext.broadcast(passages))(text))
-    return found[0] if parts == 1 else F.arrow_udf(_joined, HITS)(text, F.array(*found))
-
-
 def benchmark_leaks(
     docs: DataFrame, items: DataFrame, window: int = PASSAGE_WORDS, limit: int = AUTOMATON_BYTES
 ) -> DataFrame:
@@ -59,7 +54,46 @@ def benchmark_leaks(
     that share an id count as one. Every row of ``docs`` gives one row, repeated ids and rows
     without an id too.
     """
-    return docs.select("doc_id", leaks_column(items, "text", window, limit).alias("found")).select("doc_id", "found.*")
+    parts = _item_parts(items, limit)
+    if len(parts) == 1:
+        found = docs.select("doc_id", _scan(_sent(parts[0], window))("text").alias("found"))
+    else:
+        hits = _hits_in_turns(docs, parts, window).groupBy("blob").agg(F.collect_list("found").alias("parts"))
+        texts = docs.select("doc_id", "text", F.sha2("text", 256).alias("blob"))
+        found = texts.join(hits, "blob", "left").select("doc_id", F.arrow_udf(_joined, HITS)("text", "parts").alias("found"))
+    return found.select("doc_id", "found.*")
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, window: int = PASSAGE_WORDS, limit: int = AUTOMATON_BYTES) -> DataFrame:
+    """The rows of ``docs`` whose text holds no passage of an item, with all their columns."""
+    parts = _item_parts(items, limit)
+    if len(parts) == 1:
+        return docs.where(_scan(_sent(parts[0], window))("text")["n_hit"] == 0)
+    hits = _hits_in_turns(docs, parts, window).select(F.col("blob").alias("_blob")).distinct()
+    return docs.join(hits, F.sha2("text", 256) == F.col("_blob"), "left_anti")
+
+
+def _item_parts(items: DataFrame, limit: int) -> list[DataFrame]:
+    """The different items with a text, dealt to parts of about ``limit`` bytes."""
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
+    n = int(items.agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / limit)).first()[0]) or 1
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part) for part in range(n)]
+
+
+def _sent(items: DataFrame, window: int) -> Broadcast:
+    """The passages of one part of the items, on every executor."""
+    return items.sparkSession.sparkContext.broadcast(item_passages([(r.item_id, r.text) for r in items.collect()], window))
+
+
+def _hits_in_turns(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """(blob, found): what each part of the items hits in each different text that it hits, by the text's hash."""
+    turns = []
+    for part in parts:
+        passages = _sent(part, window)
+        scanned = docs.select(F.sha2("text", 256).alias("blob"), _scan(passages)("text").alias("found"))
+        turns.append(stored(scanned.where("found.n_hit > 0").dropDuplicates(["blob"]), "benchmark-hits"))
+        passages.destroy()
+    return reduce(DataFrame.union, turns)
 
 
 def normal_words(text: bytes) -> list[bytes]:
@@ -81,7 +115,7 @@ def item_passages(items: list[tuple[str | None, str]], window: int) -> dict[str,
     return {passage: (n, sorted(ids)) for passage, (n, ids) in found.items()}
 
 
-def _scan(passages):
+def _scan(passages: Broadcast):
     @F.arrow_udf(HITS)
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
@@ -125,8 +159,8 @@ def _original_spans(text: bytes, hit: np.ndarray) -> list[dict]:
 def _joined(texts: pa.Array, found: pa.Array) -> pa.Array:
     """Join the hits of several automata: a word counts once."""
     rows = []
-    for text, parts in zip(texts.to_pylist(), found.to_pylist(), strict=True):
-        text = (text or "").encode()
+    for text, parts in zip(texts, found.to_pylist(), strict=True):
+        text, parts = text.as_buffer().to_pybytes() if text.is_valid else b"", parts or []
         data = np.frombuffer(text, np.uint8)
         starts, _ = run_bounds(np.frombuffer(text.translate(FORM), np.uint8) != 32)
         characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))

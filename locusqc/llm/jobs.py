@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,10 @@ from locusqc.llm.license_alignment import license_notices
 from locusqc.llm.ngram_join import similar_groups
 from locusqc.llm.packing import packed
 from locusqc.llm.quality_rules import judged
-from locusqc.llm.secret_ledger import scan_secrets
+from locusqc.llm.secret_ledger import SecretLedger
 from locusqc.llm.suffix_repeats import remove_repeated_strings
 from locusqc.llm.tables import table
+from locusqc.storage import shared_folder
 
 
 def tokenizer_file() -> str:
@@ -65,8 +67,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document: how many of each kind, and where."""
-    found, _ = scan_secrets(table(spark, folder, "documents"))
+    """The secrets in each document: how many of each kind, and where.
+
+    Each folder of tables has its ledger under the shared folder, so a later run scans only texts that changed.
+    """
+    name = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    ledger = SecretLedger(spark, os.path.join(shared_folder(spark), "locusqc", f"secret-ledger-{name}"))
+    found = ledger.scan(table(spark, folder, "documents"))
     places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [
         (F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}")

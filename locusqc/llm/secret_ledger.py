@@ -3,6 +3,7 @@
 Every text is addressed by the hash of its content (a blob). The ledger holds a row for
 each blob and rule version scanned so far, with the secrets found. A run scans only the
 pairs that the ledger lacks and joins findings back to every document with that content.
+`SecretLedger` keeps the ledger in a folder from run to run.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locusqc.llm.tables import stored
+from locusqc.sources.parts import PartTable
 
 #: Changes with the rules below; texts scanned under other rules are scanned again.
 RULES = "2024-1"
@@ -40,24 +43,61 @@ def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: str =
     A null text is scanned as an empty one. Every row of ``docs`` gives one finding row,
     repeated ids and rows without an id too.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    versions = stored(docs.select("doc_id", F.sha2("text", 256).alias("blob")), "blob-versions")
+    versions = _versions(docs)
+    scanned = stored(_newly_scanned(docs, versions, ledger, rules), "scanned-blobs")
+    ledger = scanned if ledger is None else ledger.select("blob", "rules", "spans").union(scanned)
+    return _findings(versions, ledger, rules), ledger
+
+
+class SecretLedger:
+    """The ledger in the folder ``path``, which is made when first used.
+
+    Each run adds a part with the texts that it was the first to scan. A run that was cut short
+    adds nothing, and its texts are scanned by the next one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = T.StructType.fromDDL(f"blob string, rules string, spans {SPANS}, run int")
+        self.table = PartTable(spark, path, schema, "run")
+
+    def scan(self, docs: DataFrame, rules: str = RULES) -> DataFrame:
+        """The findings for ``docs`` as `scan_secrets` gives them, scanning only texts that are new to the ledger."""
+        runs = self.table.current()
+        run = max(map(int, runs), default=0) + 1
+        versions = _versions(docs)
+        new = _newly_scanned(docs, versions, self.table.read() if runs else None, rules)
+        self.table.replace(new.withColumn("run", F.lit(run)), [str(run)])
+        return _findings(versions, self.table.read(), rules)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _versions(docs: DataFrame) -> DataFrame:
+    """The blob of each document."""
+    return stored(_texts(docs).select("doc_id", F.sha2("text", 256).alias("blob")), "blob-versions")
+
+
+def _newly_scanned(docs: DataFrame, versions: DataFrame, ledger: DataFrame | None, rules: str) -> DataFrame:
+    """Ledger rows of the blobs that the ledger lacks under these rules."""
     new = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
     if ledger is not None:
         new = new.join(ledger.where(F.col("rules") == rules).select("blob"), "blob", "left_anti")
     new = new.select(F.col("doc_id").alias("at"), F.col("blob").alias("new_blob")).hint("shuffle_hash")
-    scanned = stored(
-        docs.join(new, F.col("doc_id").eqNullSafe(F.col("at")) & (F.sha2("text", 256) == F.col("new_blob")))
+    return (
+        _texts(docs).join(new, F.col("doc_id").eqNullSafe(F.col("at")) & (F.sha2("text", 256) == F.col("new_blob")))
         .select("new_blob", "text")
         .mapInArrow(_scan, f"blob string, spans {SPANS}")
         .dropDuplicates(["blob"])
-        .select("blob", F.lit(rules).alias("rules"), "spans"),
-        "scanned-blobs",
+        .select("blob", F.lit(rules).alias("rules"), "spans")
     )
-    ledger = scanned if ledger is None else ledger.select("blob", "rules", "spans").union(scanned)
+
+
+def _findings(versions: DataFrame, ledger: DataFrame, rules: str) -> DataFrame:
     hits = ledger.where((F.col("rules") == rules) & (F.size("spans") > 0)).select("blob", "spans")
     found = versions.join(hits, "blob", "left")
-    return found.select("doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")), ledger
+    return found.select("doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def secrets_in(text: str) -> list[dict]:
