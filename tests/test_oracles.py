@@ -68,6 +68,7 @@ QUERIES = {
     "gene_disease_best_pvalue": a.gene_disease_best_pvalue,
     "source_chromosome_counts": a.source_chromosome_counts,
     "chromosome_name_audit": a.chromosome_name_audit,
+    "term_usage_by_score": a.term_usage_by_score,
     "identifier_conflicts": a.identifier_conflicts,
     "qc_diff": c.qc_diff,
     "curated_table_versions": c.curated_table_versions,
