@@ -7,22 +7,31 @@ least room that still holds the piece. A segment tree over the remaining room fi
 
 from __future__ import annotations
 
-import string
-import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from locusqc.llm.tables import stored
+from locusqc.llm.text import slices
 
 #: Tokens of a window.
 WINDOW = 4096
-#: Words whose token ids a task remembers.
-REMEMBERED = 100_000
+#: Bytes of text whose words are looked up together, about.
+TOGETHER = 8 << 20
+#: Distinct words that a task remembers, about.
+REMEMBERED = 1_000_000
+#: Words that are tokenised as one text.
+AT_ONCE = 10_000
+#: Latin letters that stay letters in lower case, and the punctuation after them. An apostrophe can belong to what follows.
+LETTERS_AND_REST = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<rest>[!-&(-/:-@\[-`{-~]*)$"
 #: Pieces that a task packs, about.
 SHARD_PIECES = 50_000
 
@@ -107,58 +116,106 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
     return places
 
 
-class WordIds(dict):
-    """The token ids of words, as little-endian 32-bit numbers, worked out when first asked for.
+class WordIds:
+    """The token ids of many words at once.
 
+    Distinct words are tokenised together as one text, and each id goes to the word that it lies in.
     Where the tokenizer takes letters and the punctuation after them apart and ignores case, as it's
     asked here, a word is looked up by its letters, so that "The", "the" and "the," are tokenised once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__({"": b""})
         self.tokenizer = tokenizer
         self.plain = self.encoded("Word,!?") == self.encoded("word") + self.encoded(",!?")
-        # Whether lower-case letters reach the model as they are.
-        self.direct = all(self.encoded(w) == self.modelled(w) for w in ("a", "word", "unbelievableness", "qzxj"))
-
-    def encoded(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def modelled(self, word: str) -> bytes:
-        ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(string.punctuation)
-        if self.plain and letters.lower().isalpha() and "'" not in word and not (len(letters) == len(word) and (not word.isascii() or word.islower())):
-            ids = self[letters.lower() if letters.isascii() else letters] + self[word[len(letters) :]]
-        elif self.direct and word.isascii() and word.isalpha() and word.islower():
-            ids = self.modelled(word)
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = WhitespaceSplit()
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # Whether lower-case letters reach the model as they are, and their last token shows.
+        words = pa.array(["a", "word", "unbelievableness", "qzxj"])
+        self.direct = all(map(np.array_equal, self._modelled(words), self._tokenised(words)))
+        self.known, self.ids, self.counts = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def encoded(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn, as little-endian 32-bit numbers, and how many of them each word has."""
+        words = words.dictionary_encode()
+        distinct = words.dictionary
+        if self.plain:
+            parts = pc.extract_regex(distinct, LETTERS_AND_REST)
+            letters = pc.coalesce(pc.utf8_lower(pc.struct_field(parts, "letters")), distinct)
+            rest = pc.fill_null(pc.struct_field(parts, "rest"), "")
+            parts = pa.concat_arrays([letters, rest]).dictionary_encode()
+            # The letters of a word, then its rest.
+            pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+            ids, counts = _in_turn(*self._looked_up(parts.dictionary), pairs)
+            counts = counts.reshape(-1, 2).sum(axis=1)
         else:
-            ids = self.encoded(word)
-        self[word] = ids
-        return ids
+            ids, counts = self._looked_up(distinct)
+        return _in_turn(ids, counts, words.indices.to_numpy())
+
+    def _looked_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words and their counts; new words are tokenised and remembered."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.ids, self.counts = self.known[:0], self.ids[:0], self.counts[:0]
+        new = words.filter(pc.invert(pc.is_in(words, self.known)))
+        letters = pc.match_substring_regex(new, "^[a-z]+$")
+        known, ids, counts = [self.known], [self.ids], [self.counts]
+        for some, tokenised in ((new.filter(letters), self._modelled if self.direct else self._tokenised), (new.filter(pc.invert(letters)), self._tokenised)):
+            for first in range(0, len(some), AT_ONCE):
+                known.append(some[first : first + AT_ONCE])
+                found = tokenised(known[-1])
+                ids.append(found[0])
+                counts.append(found[1])
+        self.known, self.ids, self.counts = pa.concat_arrays(known), np.concatenate(ids), np.concatenate(counts)
+        return _in_turn(self.ids, self.counts, pc.index_in(words, self.known).to_numpy())
+
+    def _tokenised(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        ends = np.cumsum(pc.utf8_length(words).to_numpy() + np.int64(1))
+        places = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
+        return np.array(found.ids, "<u4"), np.bincount(np.searchsorted(ends, places, "right"), minlength=len(words))
+
+    def _modelled(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As `_tokenised`, straight from the model: words end where it puts its mark for that."""
+        (found,) = self.model.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        return ids, np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1)
+
+
+def _in_turn(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each of ``words`` in turn, and their counts, from the ids of all distinct words and their counts."""
+    found = counts[words]
+    shift = (np.cumsum(counts) - counts)[words] - (np.cumsum(found) - found)
+    return ids[np.repeat(shift, found) + np.arange(found.sum())], found
 
 
 def _pieces(path: str, window: int, end_id: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(path)
-        known = WordIds(tokenizer)
+        word_ids = WordIds(Tokenizer.from_file(path))
         end = end_id.to_bytes(4, "little")
         for batch in batches:
-            out: list[tuple[int | None, int, int, int, int]] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if len(known) > REMEMBERED:
-                    known = WordIds(tokenizer)
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for at in range(0, len(ids), 4 * window):
-                    piece = ids[at : at + 4 * window]
-                    out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in (list(zip(*out, strict=True)) or [()] * 5)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
-            )
+            for first, last, _, _ in slices(batch.column(1), TOGETHER):
+                texts = pc.fill_null(batch.column(1)[first:last], "").cast(pa.string())
+                words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+                ids, counts = word_ids(words.flatten())
+                # Where the ids of each text end.
+                ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(pc.list_value_length(words).to_numpy())]
+                out: list[tuple[int | None, int, int, int, int]] = []
+                at = 0
+                for doc_id, until in zip(batch.column(0)[first:last].to_pylist(), ends.tolist(), strict=True):
+                    text_ids = ids[at:until].tobytes() + end
+                    at = until
+                    for start in range(0, len(text_ids), 4 * window):
+                        piece = text_ids[start : start + 4 * window]
+                        out.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(text_ids) // 4))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, pa.int64()) for x in zip(*out, strict=True)],
+                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+                )
 
     return rows

@@ -7,10 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from locusqc.llm.balanced_shards import balanced_shards
-from locusqc.llm.packing import best_fit, packed
+from locusqc.llm.packing import WordIds, best_fit, packed
 from locusqc.llm.quality_rules import judged, text_statistics
 from tests.llm.corpora import corpus, frame, words
 
@@ -45,6 +46,29 @@ def test_pieces_hold_every_token_once(spark):
     assert packed(frame(spark, []), path).collect() == []
 
 
+def test_words_have_the_ids_of_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    word_ids, rng = WordIds(tokenizer), random.Random(5)
+    parts = [*"aBz'.,-<|>05 \t", "  ", "\u00c9", "e\u0301", "\u0130", "\u0958", "\u00df", "\u4e2d", "\u00a0", "\u0301", "'RE", "<|endoftext|>", "word", "The"]
+    for _ in range(300):
+        text = "".join(rng.choice(parts) for _ in range(50))
+        ids, counts = word_ids(pa.array(text.split(" ")))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert counts.tolist() == [len(tokenizer.encode(w, add_special_tokens=False).ids) for w in text.split(" ")]
+
+
+def test_many_different_words_are_tokenised_once():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    word_ids, tokenised = WordIds(tokenizer), []
+    for name in ("_modelled", "_tokenised"):
+        setattr(word_ids, name, lambda some, f=getattr(word_ids, name): tokenised.append(len(some)) or f(some))
+    letters = "abcdefghijklmnopqrst"
+    many = [a + b + c + d for a in letters for b in letters for c in letters for d in letters]  # 160,000
+    first, again = word_ids(pa.array(many)), word_ids(pa.array([w.title() + "," for w in many]))
+    assert again[1].tolist() == (first[1] + 1).tolist()
+    assert sum(tokenised) == len(many) + 2 and len(tokenised) < 100  # an empty rest and a comma besides
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(8)
     lengths = sorted((rng.randint(1, 100) for _ in range(300)), reverse=True)
