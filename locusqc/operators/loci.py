@@ -72,29 +72,41 @@ def shared_loci(associations: DataFrame, gap: int = MAX_DISTANCE) -> DataFrame:
     """Pairs of loci of different diseases that overlap, with the stretch and the number of variants they share.
 
     Loci meet in the bins that they reach over, and a pair counts in the bin where its overlap begins.
+    Variants are compared only within these pairs, as a variant that very many diseases have would pair all
+    their loci. The locus with fewer variants is looked up in the other one.
     """
+    locus, variant = [*_PLACE, "start_pos"], ["GRCh38_chrom", "ld_snp_rsID"]
     variants = stored(with_locus(disease_variants(associations).select(*_PLACE, "GRCh38_pos", "ld_snp_rsID"), gap), "locus-variants")
-    loci = variants.groupBy(*_PLACE, "start_pos").agg(F.max("GRCh38_pos").alias("end_pos"))
+    # Only variants of several diseases can be shared.
+    several = variants.groupBy(*variant).agg(F.min("disease_efo_id").alias("first"), F.max("disease_efo_id").alias("last")).where("first < last")
+    held = stored(variants.select(*locus, "ld_snp_rsID").distinct().join(several, variant, "left_semi"), "common-variants")
+    loci = variants.groupBy(*locus).agg(F.max("GRCh38_pos").alias("end_pos"))
+    loci = loci.join(held.groupBy(*locus).agg(F.count("*").alias("n_held")), locus, "left").fillna(0, ["n_held"])
     reach = F.sequence(_bin("start_pos", gap), _bin("end_pos", gap))
     met = loci.withColumn("bin", F.explode(reach))
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        names = {"disease_efo_id": f"disease_{name}", "start_pos": f"start_{name}", "end_pos": f"end_{name}"}
+        names = {"disease_efo_id": f"disease_{name}", "start_pos": f"start_{name}", "end_pos": f"end_{name}", "n_held": f"n_{name}"}
         return df.withColumnsRenamed(names)
 
+    key = ["disease_a", "disease_b", "GRCh38_chrom", "start_a", "start_b"]
     start = F.greatest("start_a", "start_b")
-    pairs = (
+    pairs = stored(
         side(met, "a").join(side(met, "b"), ["GRCh38_chrom", "bin"])
         .where((F.col("disease_a") < F.col("disease_b")) & (start <= F.least("end_a", "end_b")) & (F.floor(start / gap) == F.col("bin")))
-        .select("disease_a", "disease_b", "GRCh38_chrom", "start_a", "start_b", start.alias("overlap_start"), F.least("end_a", "end_b").alias("overlap_end"))
+        .select(*key, start.alias("overlap_start"), F.least("end_a", "end_b").alias("overlap_end"), "n_a", "n_b"),
+        "locus-pairs",
     )
-    held = variants.select(*_PLACE, "start_pos", "ld_snp_rsID").distinct()
-    key = ["disease_a", "disease_b", "GRCh38_chrom", "start_a", "start_b"]
+    a, b = (F.struct(F.col(f"disease_{x}").alias("disease"), F.col(f"start_{x}").alias("start")) for x in "ab")
+    fewer = F.col("n_a") <= F.col("n_b")
+    compared = pairs.where("n_a > 0 and n_b > 0").select(*key, F.when(fewer, a).otherwise(b).alias("small"), F.when(fewer, b).otherwise(a).alias("large"))
     shared = (
-        side(held, "a").join(side(held, "b"), ["GRCh38_chrom", "ld_snp_rsID"]).where("disease_a < disease_b")
+        compared.select(*key, "large", F.col("small.disease").alias("disease_efo_id"), F.col("small.start").alias("start_pos")).join(held, locus)
+        .select(*key, "ld_snp_rsID", F.col("large.disease").alias("disease_efo_id"), F.col("large.start").alias("start_pos"))
+        .join(held, [*locus, "ld_snp_rsID"], "left_semi")
         .groupBy(*key).agg(F.count("*").alias("n_shared_variants"))
     )
-    return pairs.join(shared, key, "left").fillna(0, ["n_shared_variants"])
+    return pairs.drop("n_a", "n_b").join(shared, key, "left").fillna(0, ["n_shared_variants"])
 
 
 def nearest_genes(associations: DataFrame, width: int = MAX_DISTANCE) -> DataFrame:

@@ -108,6 +108,34 @@ def test_shared_loci(data):
     assert expected or len(rows) > 1000  # the sample tables have too few variants for shared loci
 
 
+def most_joined_rows(df) -> int:
+    """The most rows that any join made while ``df``, which has been collected, was worked out."""
+    todo, most = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if "Join" in name:
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        if name == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(node.plan())
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return most
+
+
+def test_a_common_variant_pairs_only_loci_that_meet(spark):
+    rows = [
+        association(ld_snp_rsID="rs1", GRCh38_chrom="1", GRCh38_pos=i // 2 * 3 * GAP, disease_efo_id=f"EFO_{i:03}", gwas_source="GWAS Catalog")
+        for i in range(600)
+    ]
+    df = loci.shared_loci(associations_df(spark, rows))
+    found = df.collect()
+    assert {(r.disease_a, r.disease_b, r.n_shared_variants) for r in found} == {(f"EFO_{i:03}", f"EFO_{i + 1:03}", 1) for i in range(0, 600, 2)}
+    assert len(found) == 300 and 300 <= most_joined_rows(df) <= 1200
+
+
 def test_nearest_genes(data):
     df, rows = data
     genes, named, variants = defaultdict(set), {}, set()
