@@ -195,7 +195,7 @@ def _in_turn(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> tuple[np
 
 
 def _pieces(path: str, window: int, end_id: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = WordIds(Tokenizer.from_file(path))
         end = end_id.to_bytes(4, "little")
         for batch in batches:
@@ -218,4 +218,9 @@ def _pieces(path: str, window: int, end_id: int):
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
                 )
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pieces(batches)
+        # The Python worker lives on for other tasks, which need the room that the words took.
+        pa.default_memory_pool().release_unused()
+
     return rows

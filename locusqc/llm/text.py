@@ -10,8 +10,9 @@ import pyarrow as pa
 #: Texts are worked on in slices of about this many bytes, so that a task's memory
 #: doesn't depend on the batch size. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
-#: Units that are hashed at a time; longer texts are hashed piece by piece.
-PIECE = 1 << 20
+#: Units that are hashed at a time; longer texts are hashed piece by piece. Each unit takes some 35 bytes
+#: meanwhile, much of which a Python worker keeps.
+PIECE = 1 << 17
 
 BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from locusqc.llm.circulant_minhash import join_by_index, near_duplicates, signatures
 from locusqc.operators.components import connected_components
 from locusqc.llm.ngram_join import join_sets, part_hashes, similar_groups
-from locusqc.llm.set_groups import possible_links, sketch
+from locusqc.llm.set_groups import possible_links, shingle_sets, sketch
 from tests.llm.corpora import corpus, frame
 
 
@@ -111,3 +112,15 @@ def test_sketches_rule_out_texts_that_only_share_a_passage():
         assert possible_links(np.array([len(s) for s in sets]), [sketch(s) for s in sets], 80) == [(0, 2)]
     # Of a set that no sketch fits, nothing is ruled out.
     assert possible_links(np.array([3, 9]), [sketch(own), b""], 80) == [(0, 1)]
+
+
+def test_hashing_a_slice_takes_little_more_room_than_its_words():
+    data = np.frombuffer(b"".join(b"word%d " % i for i in range(100_000)), np.uint8)
+    tracemalloc.start()
+    try:
+        (found,) = shingle_sets(data, np.array([0, len(data)]), 5)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 99_996
+    assert most < 12 * len(data)
