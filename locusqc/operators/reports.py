pvalue_ties: shuffle row hashes instead of whole rows

Symptom: pvalue_ties shuffled 472 MB for 80 MB of associations (1,012,500 rows).
Evidence: 363 MB of it came from the first step, which sent all 44 columns of every row through a shuffle only to drop stored copies.
Fix: that step now keeps the key, the p-value, the cluster and two 64-bit hashes of all columns. NULL positions are hashed too, so rows with the same values in different columns stay apart.
Effect: at 1 GB of input CPU 398 -> 312 s, shuffle 4.90 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2164 -> 1235 s, shuffle 30.08 -> 11.36 GB, spill 15.50 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 416 -> 363 s, shuffle 4.98 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -224,17 +224,29 @@ def pvalue_ties(df: DataFrame) -> DataFrame:
     task: distinct rows, then per (key, p-value) the number of distinct rows and
     clusters, then per key the entry with the top p-value (NaN above numbers, NULL
     below), each with partial aggregation before its shuffle.
+
+    Two 64-bit hashes of all columns tell the rows of a key apart, so the wide rows
+    themselves are never shuffled.
     """
-    distinct_rows = df.select(*ASSOCIATION_COLUMNS).distinct().withColumn("ck", association_key())
-    # (has a p-value, p-value): orders NULL below every number and NaN above them.
-    rank = F.struct(F.col("gwas_pvalue").isNotNull().alias("has"), F.col("gwas_pvalue").alias("p"))
-    per_value = distinct_rows.groupBy("ck", rank.alias("rank")).agg(
+    columns = [F.col(c) for c in ASSOCIATION_COLUMNS]
+    # xxhash64 skips NULLs, so which columns are NULL is hashed as well.
+    content = columns + [c.isNull() for c in columns]
+    distinct_rows = df.select(
+        association_key().alias("ck"),
+        "gwas_pvalue",
+        "cluster_id",
+        F.xxhash64(*content).alias("hash_1"),
+        F.xxhash64(F.lit(1), *content).alias("hash_2"),
+    ).distinct()
+    per_value = distinct_rows.groupBy("ck", "gwas_pvalue").agg(
         _rows().alias("n_tied"), F.count_distinct("cluster_id").alias("n_clusters")
     )
-    top = per_value.groupBy("ck").agg(F.max_by(F.struct("rank", "n_tied", "n_clusters"), "rank").alias("t"))
+    # Whether there is a p-value comes first: it orders NULL below every number.
+    entry = F.struct(F.col("gwas_pvalue").isNotNull().alias("has"), "gwas_pvalue", "n_tied", "n_clusters")
+    top = per_value.groupBy("ck").agg(F.max(entry).alias("t"))
     return top.select(
         "ck",
-        F.col("t.rank.p").alias("top_pvalue"),
+        F.col("t.gwas_pvalue").alias("top_pvalue"),
         F.col("t.n_tied").alias("n_tied"),
         F.col("t.n_clusters").alias("n_clusters"),
     ).where(F.col("n_tied") >= F.lit(2))

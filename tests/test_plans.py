@@ -51,3 +51,13 @@ def test_reports_prune_columns(spark, capsys):
     t = _large_input_tables(spark)
     plan = plan_text(rows_per_source(t.associations()), capsys)
     assert "ReadSchema: struct<gwas_source:string>" in plan
+
+
+def test_pvalue_ties_shuffles_no_wide_rows(spark, capsys):
+    from locusqc.operators.reports import pvalue_ties
+
+    plan = plan_text(pvalue_ties(_large_input_tables(spark).associations()), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled
+    for columns in shuffled:
+        assert len(columns.split(", ")) <= 5, columns

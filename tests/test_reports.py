@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from locusqc.operators.dedup import one_per_group
+from locusqc.operators.reports import pvalue_ties
 from locusqc.plans import associations as a
 from locusqc.plans import qc
 from locusqc.sources.tables import TableFolder
@@ -13,6 +14,7 @@ from locusqc.functions import association_key
 from locusqc.schema import ASSOCIATION_COLUMNS
 from pyspark.sql import functions as F
 from tests.conftest import tables
+from tests.rows import association, associations_df
 
 
 def _duck(folder, sql):
@@ -102,3 +104,25 @@ def test_zero_nearest_keys_are_the_difference_of_two_qc_runs(spark, folder):
     strict = {r["ck"] for r in qc.qc_zero_nearest_absent(spark, path).select("ck").collect()}
     assert listed == standard - strict
     assert listed
+
+
+@pytest.mark.parametrize(
+    "rows,expected",
+    [
+        # Rows that hold the same values in different columns are different rows.
+        ([{"GTEx": 1.0, "VEP": None}, {"GTEx": None, "VEP": 1.0}], (1e-8, 2, 1)),
+        ([{"gwas_beta": None}, {"gwas_beta": ""}], (1e-8, 2, 1)),
+        ([{"cluster_id": None}, {"cluster_id": 2}, {"cluster_id": 3}], (1e-8, 3, 2)),
+        ([{"gwas_pvalue": None, "rank": 1}, {"gwas_pvalue": None, "rank": 2}], (None, 2, 1)),
+        # Copies are one row, also where they hold NULL, NaN or a zero of the other sign.
+        ([{"GTEx": None}, {"GTEx": None}], None),
+        ([{"GTEx": float("nan")}, {"GTEx": float("nan")}], None),
+        ([{"GTEx": 0.0}, {"GTEx": -0.0}], None),
+        # Only rows with the largest p-value count.
+        ([{"rank": 1}, {"rank": 2}, {"gwas_pvalue": 1e-5}], None),
+        ([{"gwas_pvalue": None, "rank": 1}, {"gwas_pvalue": None, "rank": 2}, {}], None),
+    ],
+)
+def test_pvalue_ties_tells_rows_apart_by_every_column(spark, rows, expected):
+    got = pvalue_ties(associations_df(spark, [association(**r) for r in rows])).collect()
+    assert [tuple(r)[1:] for r in got] == ([expected] if expected else [])
